@@ -134,9 +134,14 @@ def _no_errors(wh: Warehouse) -> DataFrame:
 
 
 # ------------------------------------------------------------------------ facts
-def resolved_sales_batch(wh: Warehouse, batch_id: int) -> DataFrame:
-    """A staged sales batch resolved against the current dimensions and calendar."""
-    batch = staged_batch(wh, "sales_stg", batch_id)
+def resolved_sales_batch(wh: Warehouse, batch_id: int, staged: DataFrame | None = None) -> DataFrame:
+    """A staged sales batch (read from staging, or given as ``staged``) resolved
+    against the current dimensions and calendar."""
+    if staged is None:
+        batch = staged_batch(wh, "sales_stg", batch_id)
+    else:
+        batch = distinct_staged(scan_batch(staged, batch_id))
+        check_batch_keys(batch, "sales_stg")
     return resolve_sales(batch, wh.table("store_dim"), wh.table("product_dim"), wh.table("calendar_days"))
 
 
@@ -150,11 +155,14 @@ def insertable_sales(resolved: DataFrame, mode: Mode | str = Mode.CORRECTED) ->
 
 
 def publish_sales(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTED,
-                  now: dt.datetime | None = None) -> PublishResult:
-    """Resolve, log and insert the new lines of one staged sales batch."""
+                  now: dt.datetime | None = None, staged: DataFrame | None = None) -> PublishResult:
+    """Resolve, log and insert the new lines of one staged sales batch.
+
+    ``staged`` supplies the batch's landed rows directly (as a stream does);
+    otherwise they are read from the warehouse's staging table."""
     flags = ModeFlags.of(mode)
     now = now or utc_now()
-    resolved = resolved_sales_batch(wh, batch_id).checkpoint(eager=True)
+    resolved = resolved_sales_batch(wh, batch_id, staged).checkpoint(eager=True)
     n_rows = resolved.count()
     errors = violations(resolved, sales_rules(full=flags.log_unresolved), REF_TABLE["sales_stg"])
     facts = wh.table("sales_fact")
