@@ -99,7 +99,7 @@ def publish_products(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRE
         target = target.withColumns({c: F.col(c).cast("decimal(18,0)") for c in ("cost", "price")})
         schema = literal_product_schema()
     merged = upsert_type1(target, source.select("rowKey", "name", "category", "cost", "price"),
-                          ["name", "category", "cost", "price"], batch_id, now).checkpoint(eager=True)
+                          ["name", "category", "cost", "price"], batch_id, now)
     logged = append_errors(wh, errors, flags.dedupe_error_log) if errors is not None else None
     commit = wh.replace("product_dim", merged, schema)
     batch.unpersist()
@@ -120,8 +120,7 @@ def publish_stores(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECT
     source = repair_text(mergeable, cols)
     if flags.stores_from_location:
         source = source.withColumns({"name": F.col("location"), "city": F.col("location")})
-    merged = upsert_type1(wh.table("store_dim"), source.select("rowKey", *cols), list(cols), batch_id,
-                          now).checkpoint(eager=True)
+    merged = upsert_type1(wh.table("store_dim"), source.select("rowKey", *cols), list(cols), batch_id, now)
     logged = append_errors(wh, errors, flags.dedupe_error_log) if errors is not None else None
     commit = wh.replace("store_dim", merged)
     batch.unpersist()
@@ -162,11 +161,12 @@ def publish_sales(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTE
     otherwise they are read from the warehouse's staging table."""
     flags = ModeFlags.of(mode)
     now = now or utc_now()
-    resolved = resolved_sales_batch(wh, batch_id, staged).checkpoint(eager=True)
+    resolved = resolved_sales_batch(wh, batch_id, staged).persist()
     n_rows = resolved.count()
     errors = violations(resolved, sales_rules(full=flags.log_unresolved), REF_TABLE["sales_stg"])
     facts = wh.table("sales_fact")
-    new = insert_new(facts, insertable_sales(resolved, mode), source_rows=n_rows).checkpoint(eager=True)
+    new = insert_new(facts, insertable_sales(resolved, mode), source_rows=n_rows).persist()
+    n_new = new.count()
     logged = append_errors(wh, errors, flags.dedupe_error_log)
     if not flags.reject_and_log_nulls:
         bad = new.where(F.col("unitsSold").isNull() | F.col("receipt").isNull()).limit(1).count()
@@ -175,8 +175,10 @@ def publish_sales(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTE
     rows = new.select("rowKey", F.col("datekey").alias("idCalender"), "receipt",
                       F.col("store_id").alias("idStore"), F.col("product_id").alias("idProduct"), "unitsSold",
                       F.lit(int(batch_id)).alias("rowBatchId"), F.lit(now).cast("timestamp").alias("rowCreated"))
-    numbered = assign_surrogate_keys(rows, ["rowKey"], max_id(facts))
+    numbered = assign_surrogate_keys(rows, ["rowKey"], max_id(facts), rows=n_new)
     commit = wh.append("sales_fact", numbered)
+    new.unpersist()
+    resolved.unpersist()
     return PublishResult(wh.version_rows("sales_fact", commit.version), logged)
 
 
@@ -186,13 +188,14 @@ def publish_inventory(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORR
     flags = ModeFlags.of(mode)
     now = now or utc_now()
     batch = staged_batch(wh, "inventory_stg", batch_id)
-    resolved = resolve_inventory(batch, wh.table("store_dim"), wh.table("product_dim")).checkpoint(eager=True)
+    resolved = resolve_inventory(batch, wh.table("store_dim"), wh.table("product_dim")).persist()
     n_rows = resolved.count()
     ok = F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
     if flags.reject_and_log_nulls:
         ok = ok & F.col("inStock").isNotNull()
     facts = wh.table("inventory_fact")
-    new = insert_new(facts, resolved.where(ok), source_rows=n_rows).checkpoint(eager=True)
+    new = insert_new(facts, resolved.where(ok), source_rows=n_rows).persist()
+    n_new = new.count()
     if flags.log_unresolved:
         logged = append_errors(wh, violations(resolved, inventory_rules(), REF_TABLE["inventory_stg"]),
                                flags.dedupe_error_log)
@@ -203,8 +206,10 @@ def publish_inventory(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORR
     rows = new.select("rowKey", F.col("store_id").alias("idStore"), F.col("product_id").alias("idProduct"),
                       "inStock", F.lit(int(batch_id)).alias("rowBatchId"),
                       F.lit(now).cast("timestamp").alias("rowCreated"))
-    numbered = assign_surrogate_keys(rows, ["rowKey"], max_id(facts))
+    numbered = assign_surrogate_keys(rows, ["rowKey"], max_id(facts), rows=n_new)
     commit = wh.append("inventory_fact", numbered)
+    new.unpersist()
+    resolved.unpersist()
     return PublishResult(wh.version_rows("inventory_fact", commit.version), logged)
 
 

@@ -2,7 +2,8 @@
 
 Plain Parquet has no MERGE, DELETE or atomic overwrite, so every change is written
 as a new, immutable version directory ``<root>/<table>/v<n>-<tag>`` and becomes visible
-only once a row for it is appended to the commit log ``<root>/_commits``:
+only once an entry for it is written to the commit log ``<root>/_commits`` (one
+small file per version, created only if absent):
 
 * ``snapshot`` replaces the table (a dimension after an upsert);
 * ``append`` adds rows (facts, error rows, landed staging batches);
@@ -10,7 +11,7 @@ only once a row for it is appended to the commit log ``<root>/_commits``:
 * ``seed`` points at an existing table folder outside the root, read in place, so
   a large history is never copied.
 
-A job that stops before its commit row is written leaves an unreferenced version
+A job that stops before its commit entry is written leaves an unreferenced version
 directory that readers never see, so readers never see a half-written table and
 a rerun simply writes a new version.  One writer per table is assumed.
 """
@@ -18,10 +19,10 @@ a rerun simply writes a new version.  One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,16 +30,6 @@ from pyspark.sql import types as T
 from ..schemas import TABLES
 from .tables import table_path
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("table", T.StringType()),
-    T.StructField("version", T.IntegerType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("batch", T.IntegerType()),
-    T.StructField("committed", T.TimestampType()),
-])
-
-
 @dataclass(frozen=True)
 class Commit:
     table: str
@@ -46,6 +37,7 @@ class Commit:
     kind: str
     path: str | None
     batch: int | None
+    committed: str | None = None
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -66,21 +58,41 @@ class Warehouse:
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
+    def _fs(self):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.log_path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
     def commits(self, table: str | None = None) -> list[Commit]:
         if self._log is None:
-            try:
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-            except AnalysisException:
-                rows = []
-            self._log = sorted((Commit(r.table, r.version, r.kind, r.path, r.batch) for r in rows),
-                               key=lambda c: (c.table, c.version))
+            fs, log = self._fs()
+            entries = []
+            if fs.exists(log):
+                for status in fs.listStatus(log):
+                    name = status.getPath().getName()
+                    if not name.endswith(".json"):
+                        continue
+                    stream = fs.open(status.getPath())
+                    try:
+                        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                    finally:
+                        stream.close()
+                    entries.append(Commit(**json.loads(text)))
+            self._log = sorted(entries, key=lambda c: (c.table, c.version))
         return [c for c in self._log if table is None or c.table == table]
 
     def _commit(self, table: str, kind: str, path: str | None, batch: int | None = None) -> Commit:
+        """Record a version.  The entry file is created only if absent, so two writers
+        cannot both claim one version of a table."""
         commit = Commit(table, self._next_version(table), kind, path, batch)
-        row = [(commit.table, commit.version, commit.kind, commit.path, commit.batch,
-                dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        fs, log = self._fs()
+        entry = self.spark._jvm.org.apache.hadoop.fs.Path(log, f"{table}.{commit.version:08d}.json")
+        body = json.dumps({**asdict(commit), "committed": dt.datetime.now(dt.timezone.utc).isoformat()})
+        out = fs.create(entry, False)
+        try:
+            out.write(body.encode("utf-8"))
+        finally:
+            out.close()
         self.commits()
         assert self._log is not None
         self._log.append(commit)
