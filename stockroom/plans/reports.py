@@ -90,8 +90,10 @@ GRAINS = ("day", "week", "month", "year")
 def _grain_columns(grain: str) -> tuple[list[Column], list[Column]]:
     """(group columns, columns carried along) for a period grain, derived from the sale date."""
     if grain == "day":
-        return [F.col("day")], [F.any_value("cal_year").alias("year"), F.any_value("cal_monthNo").alias("monthNo"),
-                                F.any_value("cal_monthName").alias("month"), F.any_value("cal_week").alias("week")]
+        # One calendar row per date, so these are fixed by the day; min() keeps a NULL
+        # day (calendar rows without a date) deterministic.
+        return [F.col("day")], [F.min("cal_year").alias("year"), F.min("cal_monthNo").alias("monthNo"),
+                                F.min("cal_monthName").alias("month"), F.min("cal_week").alias("week")]
     if grain == "week":
         return [iso_year_week("day").alias("yearWeek")], []
     if grain == "month":
