@@ -62,7 +62,7 @@ def store_rules(check_width: bool = True) -> list[Rule]:
 def sales_rules(full: bool = True) -> list[Rule]:
     """Rules over a resolved sales batch (see :func:`..lookup.resolve_sales`).
 
-    ``full=False`` keeps only the two rules the original loader logs.
+    ``full=False`` keeps only the two rules the legacy loader logs.
     """
     product = unresolved_rule("idProduct", "product_id", "product_dim")
     units = null_rule("unitsSold")

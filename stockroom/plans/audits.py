@@ -346,7 +346,7 @@ def turnover_restatement(sales_fact: DataFrame, product_dim: DataFrame, product_
 
 
 def rescale_money(product_dim: DataFrame) -> DataFrame:
-    """Product cost and price in whole units, halves away from zero, as the original loader stores them."""
+    """Product cost and price in whole units, halves away from zero, as the legacy loader stores them."""
     return product_dim.select("id", "rowKey", F.col("cost").cast("decimal(18,0)").alias("cost"),
                               F.col("price").cast("decimal(18,0)").alias("price"))
 

@@ -9,7 +9,7 @@ orders of magnitude and flattens the hot products: a product on a tenth of all
 lines becomes one row per store and day.
 
 Reports group by *names*, not ids, so stores or products sharing a name merge.
-``Mode.LITERAL`` reproduces the original scripts, which join a fact's product id
+``Mode.LITERAL`` reproduces the legacy loader, whose reports join a fact's product id
 to the product's business key instead of its id.
 """
 

@@ -14,11 +14,11 @@ from pyspark.sql import types as T
 
 
 class Mode(str, enum.Enum):
-    """How closely publishing and reports follow the original loader.
+    """How closely publishing and reports follow the legacy loader.
 
     ``CORRECTED`` (the default) evaluates rules before repairs, keeps each store
     column, joins facts to products by id, logs every rejected fact and keeps
-    cents.  ``LITERAL`` reproduces what the original scripts do, defects
+    cents.  ``LITERAL`` reproduces what the legacy loader does, defects
     included.
     """
 
