@@ -48,8 +48,7 @@ def canonical(text: Column) -> Column:
 
 def digest(text: Column) -> Column:
     """SHA-256 of the canonical text; null where nothing is left of it."""
-    words = canonical(text)
-    return F.when(F.length(words) > 0, F.sha2(words.cast("binary"), 256))
+    return F.nullif(F.sha2(canonical(text).cast("binary"), 256), F.sha2(F.lit(b""), 256))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
