@@ -1,8 +1,8 @@
 """Connected components of a large graph by joins and aggregation.
 
-Every node holds the least label seen so far.  In each round a node takes the least
-label of its neighbours, its old label's node takes it too, and labels of labels are
-followed, so distances halve and long chains need few rounds.  No step gathers the
+Every node holds the least label seen so far.  In each round both ends of an edge take the
+lesser of their labels, the nodes that their labels name take it too, and labels of labels
+are followed, so distances halve and long chains need few rounds.  No step gathers the
 neighbours of a node in one place: minima are aggregated before the shuffle.
 """
 
@@ -18,19 +18,17 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with the least label of each component.
 
     ``nodes`` has (node, label), where label is a struct that ends in the node as field
-    ``key``; ``edges`` has (a, b), in either direction, between nodes of ``nodes``.
+    ``key``; ``edges`` has (a, b), in any direction, between nodes of ``nodes``.
     """
-    both = stored(edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
-    labels, seen = nodes, None
+    edges, labels, seen = stored(edges.select("a", "b").distinct(), "edges"), nodes, None
     while True:
         labels = stored(labels.groupBy("node").agg(F.min("label").alias("label")), "labels")
         state = labels.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "label"))).first()
         if state == seen:
             return labels
         seen = state
-        near = labels.select(F.col("node").alias("b"), F.col("label").alias("near"))
-        own = labels.select(F.col("node").alias("a"), F.col("label.key").alias("root"))
-        hooks = both.join(near, "b").join(own, "a").select(
-            F.explode(F.array("a", "root")).alias("node"), F.col("near").alias("label"))
-        jumps = own.join(near, F.col("root") == F.col("b")).select(F.col("a").alias("node"), F.col("near").alias("label"))
-        labels = labels.unionAll(hooks).unionAll(jumps)
+        of_a, of_b = (labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in "ab")
+        hooks = edges.join(of_a, "a").join(of_b, "b").where("label_a != label_b").select(
+            F.least("label_a", "label_b").alias("label"), F.explode(F.array("a", "b", "label_a.key", "label_b.key")).alias("node"))
+        jumps = of_a.join(of_b, F.col("label_a.key") == F.col("b")).where("label_a != label_b").select("a", "label_b")
+        labels = labels.unionAll(hooks.select("node", "label")).unionAll(jumps)

@@ -7,9 +7,9 @@
 3. In every bucket, the full shingle sets are compared.  A pair that meets in several
    buckets counts in the first band only.  Large buckets are cut into blocks and every
    pair of blocks is compared in a task of its own, so no bucket is too large and no pair
-   is left out.  Tasks return a count of links per text and a tree that spans what is
-   linked, never the pairs.
-4. Connected components of the trees are the classes.
+   is left out.  Tasks return how many links each text has and the least text that it is
+   connected to there, never the pairs.
+4. Connected components of these are the classes.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ SIMILARITY = 0.8
 BLOCK_TEXTS = 192
 #: Shingles a block has about; long texts make for more blocks.
 BLOCK_SHINGLES = 1 << 19
-FAN_OUT = 8
 
 
 def choose_bands(similarity: float, recall: float = 0.999, most: int = 100) -> tuple[int, int]:
@@ -125,16 +124,17 @@ def _linked(left: list[dict], right: list[dict] | None, band: int, similarity: f
         np.minimum.at(label, a, before[b])
         np.minimum.at(label, b, before[a])
         label = label[label]
-    members: dict[int, list[int]] = {}
-    for i in np.nonzero(links)[0]:
-        group = members.setdefault(int(label[i]), [])
-        group.append(i)
-        parent = rows[group[(len(group) - 2) // FAN_OUT]]["key"] if len(group) > 1 else None
-        yield rows[i]["key"], rows[i]["first_id"], parent, int(links[i])
+    linked = np.nonzero(links)[0].tolist()
+    heads: dict[int, int] = {}
+    for i in sorted(linked, key=lambda i: (rows[i]["first_id"] is not None, rows[i]["first_id"], rows[i]["key"])):
+        heads.setdefault(int(label[i]), i)
+    for i in linked:
+        head = rows[heads[int(label[i])]]["key"]
+        yield rows[i]["key"], rows[i]["first_id"], head if head != rows[i]["key"] else None, int(links[i])
 
 
 def _compare(candidates: DataFrame, words: int, similarity: float) -> DataFrame:
-    """(key, first_id, parent, links): what each text is linked to in each pair of blocks."""
+    """(key, first_id, head, links): what each text is linked to in each pair of blocks."""
     kind = candidates.schema["first_id"].dataType.simpleString()
     head = f"bucket long, band int, i int, j int, block int, key binary, first_id {kind}, copies long, buckets array<long>"
 
@@ -168,9 +168,9 @@ def _compare(candidates: DataFrame, words: int, similarity: float) -> DataFrame:
         ("bucket", pa.int64()), ("band", pa.int32()), ("i", pa.int32()), ("j", pa.int32()), ("block", pa.int32()),
         ("key", pa.binary()), ("first_id", numbers), ("copies", pa.int64()), ("buckets", pa.list_(pa.int64())),
         ("items", pa.binary())])
-    result = pa.schema([("key", pa.binary()), ("first_id", numbers), ("parent", pa.binary()), ("links", pa.int64())])
+    result = pa.schema([("key", pa.binary()), ("first_id", numbers), ("head", pa.binary()), ("links", pa.int64())])
     return candidates.mapInArrow(dealt, head + ", items binary").repartition("bucket", "i", "j").sortWithinPartitions(
-        "bucket", "i", "j").mapInArrow(compared, f"key binary, first_id {kind}, parent binary, links long")
+        "bucket", "i", "j").mapInArrow(compared, f"key binary, first_id {kind}, head binary, links long")
 
 
 def near_copies(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = 0.999) -> DataFrame:
@@ -204,7 +204,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: float = SIMILAR
 
     links = stored(_compare(candidates, words, similarity), "links")
     nodes = links.select(F.col("key").alias("node"), F.struct("first_id", "key").alias("label"))
-    classes = components(nodes, links.where("parent is not null").select(F.col("key").alias("a"), F.col("parent").alias("b")))
+    classes = components(nodes, links.where("head is not null").select(F.col("key").alias("a"), F.col("head").alias("b")))
     found = stored(
         texts.select("key", "first", "copies")
         .join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
