@@ -64,28 +64,41 @@ class Lattice:
     """Log probabilities of pieces, and of words as the sum over all their segmentations."""
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        #: The pieces by their characters; "" has the value of the piece that ends there.
+        self.tree: dict = {}
+        for piece, value in pieces.items():
+            node = self.tree
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[""] = value
         self.bytes = [pieces.get(f"<0x{b:02X}>", -20.0) for b in range(256)]
 
     def word(self, word: str) -> float:
         """Forward recursion in log space; characters without a piece are spelt in bytes."""
         text = "▁" + word
-        pieces, longest = self.pieces, self.longest
-        forward = [0.0]
-        for end in range(1, len(text) + 1):
-            terms = []
-            for start in range(max(0, end - longest), end):
-                p = pieces.get(text[start:end])
-                if p is not None:
-                    terms.append(forward[start] + p)
-            if text[end - 1] not in pieces:
-                terms.append(forward[end - 1] + sum(self.bytes[b] for b in text[end - 1].encode()))
-            top = max(terms)
-            forward.append(top if len(terms) == 1 else top + math.log(sum(math.exp(t - top) for t in terms)))
+        forward = [0.0] + [-math.inf] * len(text)
+        for start in range(len(text)):
+            before = forward[start]
+            node = self.tree.get(text[start])
+            if node is None or "" not in node:
+                spelt = before + sum(self.bytes[b] for b in text[start].encode())
+                forward[start + 1] = _add(forward[start + 1], spelt)
+            end = start + 1
+            while node is not None:
+                if "" in node:
+                    forward[end] = _add(forward[end], before + node[""])
+                node = node.get(text[end]) if end < len(text) else None
+                end += 1
         return forward[-1]
 
 
+def _add(a: float, b: float) -> float:
+    """log(exp(a) + exp(b))"""
+    if a < b:
+        a, b = b, a
+    return a + math.log1p(math.exp(b - a))
+
+
 def piece_model(counts: DataFrame, tokenizer: str, texts: int) -> tuple[dict[str, float], float]:
     """Log probabilities of the tokenizer's pieces, and of the end of a text, from training words.
 
