@@ -85,14 +85,16 @@ def pack(docs: DataFrame, cells: DataFrame, block_words: int = BLOCK_WORDS) -> D
     ``at`` is where the piece begins in its block.  The pieces of a document make up its
     text.  One without words is a single piece without a block.
     """
-    ends = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    bases = cells.select("source", "cell", F.coalesce(F.sum("size").over(ends), F.lit(0)).alias("base"))
-    before = Window.partitionBy("source", "cell").orderBy("spread", "doc_id")
-    placed = _sized(docs).withColumns({
+    # Never null, so that the join finds its rows where the window has left them.
+    of = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("of")
+    ends = Window.partitionBy("of").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    bases = cells.select(of, "cell", "size").select("of", "cell", F.coalesce(F.sum("size").over(ends), F.lit(0)).alias("base"))
+    before = Window.partitionBy("of", "cell").orderBy("spread", "doc_id")
+    placed = _sized(docs).select("*", of).withColumns({
         "row": F.row_number().over(before),
-        "inner": F.coalesce(F.sum("size").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))}).alias("d").join(
-        bases.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.cell") == F.col("b.cell"))).select(
-        "d.source", "d.cell", "row", "doc_id", "size", (F.col("base") + F.col("inner")).alias("offset"), "text")
+        "inner": F.coalesce(F.sum("size").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))}).join(
+        bases.hint("merge"), ["of", "cell"]).select(
+        "source", "cell", "row", "doc_id", "size", (F.col("base") + F.col("inner")).alias("offset"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

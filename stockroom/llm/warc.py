@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_folder
 from ..sources.tables import read_table
+from .stored import stored
 from .texts import batches
 
 SEGMENT_BYTES = 1 << 20
@@ -34,8 +35,8 @@ def with_originals(pages: DataFrame) -> DataFrame:
     """(page_id, url, payload, digest, refers_to): the page that holds an equal payload, null for that page itself."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    groups = hashed.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy(F.col("digest").alias("of")).agg(
-        F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
+    groups = stored(hashed.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy(F.col("digest").alias("of")).agg(
+        F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1"), "payloads")
     return hashed.join(groups, F.col("digest") == F.col("of"), "left").select(
         "page_id", "url", "payload", "digest",
         F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("refers_to"))
