@@ -42,11 +42,6 @@ def batch_first_day(batch: Column | str) -> Column:
     return F.date_add(F.lit(FIRST_BATCH_DAY), (batch - 1) * 7)
 
 
-def whole_units(c: Column | str) -> Column:
-    """Money rounded to whole currency units, halves away from zero, as decimal(18,0)."""
-    return F.col(c).cast("decimal(18,0)") if isinstance(c, str) else c.cast("decimal(18,0)")
-
-
 def fail_if(condition: Column, message: str, value: Column) -> Column:
     """``value``, but fail the job on the first row where ``condition`` holds."""
     return F.when(condition, F.raise_error(F.lit(message))).otherwise(value)

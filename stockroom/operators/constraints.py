@@ -21,30 +21,3 @@ class ConstraintViolation(Exception):
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with their row count.  NULLs compare equal."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
-
-
-def null_violations(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Rows with a NULL in any of ``columns``."""
-    cond = None
-    for c in columns:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    return df.where(cond) if cond is not None else df.limit(0)
-
-
-def width_violations(df: DataFrame, widths: dict[str, int]) -> DataFrame:
-    """One row per (row, column) whose text is longer than its declared width, in UTF-16 units."""
-    checks = [F.when(utf16_length(c) > w, F.lit(c)) for c, w in widths.items() if c in df.columns]
-    if not checks:
-        return df.withColumn("column", F.lit(None).cast("string")).limit(0)
-    return df.withColumn("column", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())))
-
-
-def require_none(df: DataFrame, message: str) -> None:
-    """Raise :class:`ConstraintViolation` if ``df`` has any row."""
-    if not df.isEmpty():
-        raise ConstraintViolation(message)
-
-
-def rescale_money(df: DataFrame, columns: Sequence[str] = ("cost", "price")) -> DataFrame:
-    """Money columns rounded to whole units, halves away from zero, as decimal(18,0)."""
-    return df.withColumns({c: F.col(c).cast("decimal(18,0)") for c in columns})

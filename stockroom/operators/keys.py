@@ -6,10 +6,6 @@ order key, numbered within each partition, materialised (range bounds are
 sampled, so the layout must be fixed once), and each partition's numbers are
 shifted by the row count of the partitions before it.  The per-partition counts
 are one row per partition, so that table is small by construction.
-
-Inputs whose row count is at most ``SINGLE_TASK_ROWS`` (a load batch, usually) skip
-the range shuffle and are numbered by one ordered window: the count check bounds
-what that single task holds.
 """
 
 from __future__ import annotations
@@ -19,11 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
+from ..session import checkpoint_root
 
-# Inputs up to this many rows are numbered by one ordered window in a single task;
-# larger ones take the range-partitioned path.
-SINGLE_TASK_ROWS = 200_000
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
 def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
@@ -31,20 +25,16 @@ def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str | Column], start: int | Column = 0,
-                          id_col: str = "id", partitions: int | None = None, rows: int | None = None) -> DataFrame:
+                          id_col: str = "id", partitions: int | None = None) -> DataFrame:
     """Number the rows of ``df`` ``start + 1, start + 2, ...`` in ``order_by`` order.
 
     The order must be total on the rows (ties get distinct but arbitrary ids).  The
-    result does not depend on how ``df`` is partitioned.  ``rows`` is the row count
-    of ``df`` when the caller knows it; it is counted otherwise.
+    result does not depend on how ``df`` is partitioned.
     """
     spark = df.sparkSession
     order = _order_columns(order_by)
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    if rows is None:
-        rows = df.count()
-    if rows <= SINGLE_TASK_ROWS:
-        return df.withColumn(id_col, (start_col + F.row_number().over(Window.orderBy(*order))).cast("bigint"))
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)

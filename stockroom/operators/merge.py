@@ -1,7 +1,8 @@
 """Merges into published tables: Type 1 upsert for dimensions, insert-only for facts.
 
-Merge keys compare exactly (case and spaces matter).  A NULL key never matches, so
-it is inserted, and fails when the target already holds a NULL key.
+Merge keys compare exactly (case and spaces matter).  A table holds one NULL key at
+most.  A fact with a NULL key is known if the published one came with the same batch;
+otherwise a second NULL key fails.
 """
 
 from __future__ import annotations
@@ -15,9 +16,6 @@ from pyspark.sql import functions as F
 from .constraints import ConstraintViolation
 from .keys import assign_surrogate_keys, max_id
 
-# A batch below this many rows is broadcast when matched against a fact history.
-BROADCAST_BATCH_ROWS = 5_000_000
-
 
 def upsert_type1(target: DataFrame, source: DataFrame, attributes: Sequence[str], batch_id: int,
                  now: dt.datetime, key: str = "rowKey") -> DataFrame:
@@ -46,18 +44,25 @@ def upsert_type1(target: DataFrame, source: DataFrame, attributes: Sequence[str]
     return updated.unionByName(inserted.select(*target.columns))
 
 
-def known_keys(history: DataFrame, source: DataFrame, key: str = "rowKey", source_rows: int | None = None) -> DataFrame:
+def known_keys(history: DataFrame, source: DataFrame, key: str = "rowKey") -> DataFrame:
     """The keys of ``source`` already present in ``history``.
 
-    Only the key column of the history is scanned.  When the source is known to be
-    small it is broadcast, so the history streams past it without a shuffle.
+    Only the key column of the history is scanned.  Where ``source`` is persisted, Spark
+    knows its size and broadcasts small batches, so the history isn't shuffled.
     """
-    keys = source.select(key).where(F.col(key).isNotNull()).distinct()
-    if source_rows is not None and source_rows <= BROADCAST_BATCH_ROWS:
-        keys = F.broadcast(keys)
-    return history.select(key).join(keys, key, "left_semi").distinct()
+    return history.select(key).join(source.select(key), key, "left_semi")
+
 
+def insert_new(history: DataFrame, source: DataFrame, batch_id: int, key: str = "rowKey") -> DataFrame:
+    """Rows of ``source``, a part of load batch ``batch_id``, whose key is not yet in ``history``.
 
-def insert_new(history: DataFrame, source: DataFrame, key: str = "rowKey", source_rows: int | None = None) -> DataFrame:
-    """Rows of ``source`` whose key is not yet in ``history``; a known key is ignored even if its values differ."""
-    return source.join(known_keys(history, source, key, source_rows), key, "left_anti")
+    A known key is ignored even if its values differ.
+    """
+    missing = F.col(key).isNull()
+    if not source.where(missing).isEmpty():
+        owner = history.where(missing).select("rowBatchId").first()
+        if owner is not None and owner[0] != batch_id:
+            raise ConstraintViolation(f"batch {batch_id}: a NULL {key} is already published by batch {owner[0]}")
+        if owner is not None:
+            source = source.where(~missing)
+    return source.join(known_keys(history, source, key), key, "left_anti")

@@ -37,11 +37,6 @@ def check_batch_keys(staged: DataFrame, table: str) -> None:
             f"{table}: batch {bad[0]['rowBatchId']} holds rowKey {bad[0]['rowKey']!r} on {bad[0]['n_ids']} rows")
 
 
-def purge_batch(staging: DataFrame, batch_id: int) -> DataFrame:
-    """Staging without one load batch, published or not; other rows stay as they are."""
-    return staging.where(F.col("rowBatchId").isNull() | (F.col("rowBatchId") != F.lit(int(batch_id))))
-
-
 def staged_batch_ids(staging: DataFrame) -> list[int]:
     """The load batches present in a staging table, ascending (one row per batch)."""
     return [r[0] for r in staging.select("rowBatchId").distinct().orderBy("rowBatchId").collect()

@@ -68,7 +68,8 @@ def append_errors(wh: Warehouse, errors: DataFrame, dedupe: bool = True) -> Data
     for the same staged row, column and batch is not logged again.
     """
     log = wh.table("errors")
-    new = new_error_rows(log, errors, dedupe)
+    batches = [r[0] for r in errors.select("refRowBatchId").distinct().collect()]
+    new = new_error_rows(log.where(F.col("refRowBatchId").isin(batches)), errors, dedupe)
     numbered = assign_surrogate_keys(new, ["refTable", "refRowBatchId", "refId", "refColumn", "error"], max_id(log))
     commit = wh.append("errors", numbered.select(*ERRORS.fieldNames()))
     return wh.version_rows("errors", commit.version)
@@ -162,11 +163,10 @@ def publish_sales(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTE
     flags = ModeFlags.of(mode)
     now = now or utc_now()
     resolved = resolved_sales_batch(wh, batch_id, staged).persist()
-    n_rows = resolved.count()
+    resolved.count()
     errors = violations(resolved, sales_rules(full=flags.log_unresolved), REF_TABLE["sales_stg"])
     facts = wh.table("sales_fact")
-    new = insert_new(facts, insertable_sales(resolved, mode), source_rows=n_rows).persist()
-    n_new = new.count()
+    new = insert_new(facts, insertable_sales(resolved, mode), int(batch_id)).persist()
     logged = append_errors(wh, errors, flags.dedupe_error_log)
     if not flags.reject_and_log_nulls:
         bad = new.where(F.col("unitsSold").isNull() | F.col("receipt").isNull()).limit(1).count()
@@ -175,7 +175,7 @@ def publish_sales(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTE
     rows = new.select("rowKey", F.col("datekey").alias("idCalender"), "receipt",
                       F.col("store_id").alias("idStore"), F.col("product_id").alias("idProduct"), "unitsSold",
                       F.lit(int(batch_id)).alias("rowBatchId"), F.lit(now).cast("timestamp").alias("rowCreated"))
-    numbered = assign_surrogate_keys(rows, ["rowKey"], max_id(facts), rows=n_new)
+    numbered = assign_surrogate_keys(rows, ["rowKey"], max_id(facts))
     commit = wh.append("sales_fact", numbered)
     new.unpersist()
     resolved.unpersist()
@@ -189,13 +189,12 @@ def publish_inventory(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORR
     now = now or utc_now()
     batch = staged_batch(wh, "inventory_stg", batch_id)
     resolved = resolve_inventory(batch, wh.table("store_dim"), wh.table("product_dim")).persist()
-    n_rows = resolved.count()
+    resolved.count()
     ok = F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
     if flags.reject_and_log_nulls:
         ok = ok & F.col("inStock").isNotNull()
     facts = wh.table("inventory_fact")
-    new = insert_new(facts, resolved.where(ok), source_rows=n_rows).persist()
-    n_new = new.count()
+    new = insert_new(facts, resolved.where(ok), int(batch_id)).persist()
     if flags.log_unresolved:
         logged = append_errors(wh, violations(resolved, inventory_rules(), REF_TABLE["inventory_stg"]),
                                flags.dedupe_error_log)
@@ -206,7 +205,7 @@ def publish_inventory(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORR
     rows = new.select("rowKey", F.col("store_id").alias("idStore"), F.col("product_id").alias("idProduct"),
                       "inStock", F.lit(int(batch_id)).alias("rowBatchId"),
                       F.lit(now).cast("timestamp").alias("rowCreated"))
-    numbered = assign_surrogate_keys(rows, ["rowKey"], max_id(facts), rows=n_new)
+    numbered = assign_surrogate_keys(rows, ["rowKey"], max_id(facts))
     commit = wh.append("inventory_fact", numbered)
     new.unpersist()
     resolved.unpersist()

@@ -1,12 +1,9 @@
 """Star-join reports over the published warehouse.
 
 Sales carry no price, so turnover and costs use each product's *current* price and
-cost.  Because a product's price is constant across its facts,
-``sum(units * price) = price * sum(units)`` exactly, so every sales report first
-pre-aggregates the fact table on its own narrow keys (store id, product id, date
-key) before touching a dimension.  That shrinks the rows that reach the joins by
-orders of magnitude and flattens the hot products: a product on a tenth of all
-lines becomes one row per store and day.
+cost.  Lines are joined to their dimensions first and then aggregated once, by name and
+period: nearly every line has a store, product and day of its own, so sums on those ids
+would shuffle almost as many rows a second time.
 
 Reports group by *names*, not ids, so stores or products sharing a name merge.
 ``Mode.LITERAL`` reproduces the legacy loader, whose reports join a fact's product id
@@ -64,13 +61,12 @@ def _join_products(facts: DataFrame, products: DataFrame, by_business_key: bool,
 
 
 def daily_lines(star: Star, mode: Mode | str = Mode.CORRECTED) -> DataFrame:
-    """Units per (store, product, day) with the store, product and calendar attributes.
+    """Each sales line's units, turnover and costs with its store, product and calendar attributes.
 
     Facts lacking a store, product or calendar match are left out.
     """
     flags = ModeFlags.of(mode)
-    facts = (star.sales.groupBy("idStore", "idProduct", "idCalender")
-             .agg(F.sum("unitsSold").alias("units")))
+    facts = star.sales.select("idStore", "idProduct", "idCalender", F.col("unitsSold").cast("bigint").alias("units"))
     joined = facts.join(_store_attrs(star.stores), F.col("idStore") == F.col("_store_id"), "inner")
     joined = _join_products(joined, star.products, flags.products_by_business_key, flags.whole_money)
     joined = joined.join(_calendar_attrs(star.calendar), F.col("idCalender") == F.col("_datekey"), "inner")
@@ -93,39 +89,48 @@ def _grain_columns(grain: str) -> tuple[list[Column], list[Column]]:
         # One calendar row per date, so these are fixed by the day; min() keeps a NULL
         # day (calendar rows without a date) deterministic.
         return [F.col("day")], [F.min("cal_year").alias("year"), F.min("cal_monthNo").alias("monthNo"),
-                                F.min("cal_monthName").alias("month"), F.min("cal_week").alias("week")]
+                                F.min("cal_week").alias("week")]
     if grain == "week":
         return [iso_year_week("day").alias("yearWeek")], []
     if grain == "month":
-        return [F.year("day").alias("year"), F.month("day").alias("monthNo")], \
-               [F.any_value(F.date_format("day", "MMMM")).alias("monthName")]
+        return [F.year("day").alias("year"), F.month("day").alias("monthNo")], []
     if grain == "year":
         return [F.year("day").alias("year")], []
     raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
 
 
+def _with_month_name(report: DataFrame) -> DataFrame:
+    """Named after the aggregation, as text among the sums would force sorting."""
+    return report.withColumn("monthName", F.date_format(F.make_date("year", "monthNo", F.lit(1)), "MMMM"))
+
+
 def units_sold(star: Star, grain: str = "day", mode: Mode | str = Mode.CORRECTED) -> DataFrame:
-    """Units sold per store name, product name and period."""
+    """Units sold per store name, product name and period; sorted if the period is a day."""
     keys, carried = _grain_columns(grain)
-    agg = (daily_lines(star, mode).groupBy(F.col("store_name"), F.col("product_name"), *keys)
+    lines = daily_lines(star, mode)
+    if grain == "day":
+        # Names go through the aggregation as numbers, as text among the sums would force sorting.
+        names = F.broadcast(_calendar_attrs(star.calendar).select(F.col("cal_monthName").alias("month")).distinct()
+                            .withColumn("_month", F.row_number().over(Window.orderBy("month"))))
+        lines = lines.join(names, F.col("cal_monthName") == F.col("month"), "left")
+        carried = [*carried, F.min("_month").alias("_month")]
+    agg = (lines.groupBy(F.col("store_name"), F.col("product_name"), *keys)
            .agg(*carried, F.sum("units").alias("total_units_sold")))
     if grain == "day":
-        out = agg.select("store_name", "product_name", "year", "month", "week", "day", "total_units_sold")
+        out = agg.join(names, "_month", "left").select(
+            "store_name", "product_name", "year", "month", "week", "day", "total_units_sold")
         if Mode(mode) is Mode.LITERAL:
             return out.orderBy("store_name", "product_name", "year", "month", "week", "day")
         return out.orderBy("store_name", "product_name", "day")
     if grain == "week":
-        return agg.select("store_name", "product_name", "yearWeek", "total_units_sold") \
-            .orderBy("store_name", "product_name", "yearWeek")
+        return agg.select("store_name", "product_name", "yearWeek", "total_units_sold")
     if grain == "month":
-        return agg.select("store_name", "product_name", "year", "monthNo", "monthName", "total_units_sold") \
-            .orderBy("store_name", "product_name", "year", "monthNo")
-    return agg.select("store_name", "product_name", "year", "total_units_sold") \
-        .orderBy("store_name", "product_name", "year")
+        return _with_month_name(agg).select("store_name", "product_name", "year", "monthNo", "monthName", "total_units_sold")
+    return agg.select("store_name", "product_name", "year", "total_units_sold")
 
 
 def turnover_and_costs(star: Star, grain: str = "day", mode: Mode | str = Mode.CORRECTED) -> DataFrame:
-    """Turnover and costs at current prices per store name, product name and period."""
+    """Turnover and costs at current prices per store name, product name and period; sorted by day."""
     flags = ModeFlags.of(mode)
     keys, carried = _grain_columns(grain)
     agg = (daily_lines(star, mode).groupBy(F.col("store_name"), F.col("product_name"), *keys)
@@ -135,13 +140,10 @@ def turnover_and_costs(star: Star, grain: str = "day", mode: Mode | str = Mode.C
         return agg.select("store_name", "product_name", "year", "monthNo", "week", "day", "turnover", "costs") \
             .orderBy("store_name", "product_name", "year", "monthNo", "week", "day")
     if grain == "week":
-        return agg.select("store_name", "product_name", "yearWeek", "turnover", "costs") \
-            .orderBy("store_name", "product_name", "yearWeek")
+        return agg.select("store_name", "product_name", "yearWeek", "turnover", "costs")
     if grain == "month":
-        return agg.select("store_name", "product_name", "year", "monthNo", "monthName", "turnover", "costs") \
-            .orderBy("store_name", "product_name", "year", "monthNo")
-    return agg.select("store_name", "product_name", "year", "turnover", "costs") \
-        .orderBy("store_name", "product_name", "year")
+        return _with_month_name(agg).select("store_name", "product_name", "year", "monthNo", "monthName", "turnover", "costs")
+    return agg.select("store_name", "product_name", "year", "turnover", "costs")
 
 
 def gross_margin_by_store_month(star: Star) -> DataFrame:
@@ -187,11 +189,11 @@ def sales_star(star: Star) -> DataFrame:
 def basket_totals(star: Star, mode: Mode | str = Mode.CORRECTED) -> DataFrame:
     """Per receipt text: turnover at current prices, items bought and distinct products.
 
-    Lines are first summed per (receipt, product), which also makes the distinct
-    product count a plain count.
+    Lines are partitioned by receipt once, which serves the sums per product and those
+    per receipt.
     """
     flags = ModeFlags.of(mode)
-    per_product = star.sales.groupBy("receipt", "idProduct").agg(F.sum("unitsSold").alias("units"))
+    per_product = star.sales.select("receipt", "idProduct", "unitsSold").repartition("receipt").groupBy("receipt", "idProduct").agg(F.sum("unitsSold").alias("units"))
     priced = _join_products(per_product, star.products, flags.products_by_business_key, flags.whole_money)
     return (priced.groupBy("receipt")
             .agg(_money_sum_expr(F.col("units") * F.col("price"), flags.whole_money).alias("basket_turnover"),

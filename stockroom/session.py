@@ -2,8 +2,8 @@
 
 Intermediate results are cut from their lineage with reliable checkpoints or written
 tables in the folder the cluster names in ``spark.checkpoint.dir``.  That setting is
-read from the session; a private folder is only chosen when it is unset, as in local
-runs and tests.
+read from the session.  Only a local session may do without it and gets a private folder;
+on a cluster, executors couldn't share one.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="stockroom-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -2,8 +2,8 @@
 
 Plain Parquet has no MERGE, DELETE or atomic overwrite, so every change is written
 as a new, immutable version directory ``<root>/<table>/v<n>-<tag>`` and becomes visible
-only once an entry for it is written to the commit log ``<root>/_commits`` (one
-small file per version, created only if absent):
+only once an entry for it is in the commit log ``<root>/_commits`` (one small file per
+version, put there whole by a rename):
 
 * ``snapshot`` replaces the table (a dimension after an upsert);
 * ``append`` adds rows (facts, error rows, landed staging batches);
@@ -82,17 +82,23 @@ class Warehouse:
         return [c for c in self._log if table is None or c.table == table]
 
     def _commit(self, table: str, kind: str, path: str | None, batch: int | None = None) -> Commit:
-        """Record a version.  The entry file is created only if absent, so two writers
+        """Record a version.  The entry is written under another name and then renamed, so
+        readers see all of it or nothing.  Renaming never replaces an entry, so two writers
         cannot both claim one version of a table."""
         commit = Commit(table, self._next_version(table), kind, path, batch)
         fs, log = self._fs()
-        entry = self.spark._jvm.org.apache.hadoop.fs.Path(log, f"{table}.{commit.version:08d}.json")
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        entry = hadoop.Path(log, f"{table}.{commit.version:08d}.json")
+        draft = hadoop.Path(log, f"{table}.{uuid.uuid4().hex}.draft")
         body = json.dumps({**asdict(commit), "committed": dt.datetime.now(dt.timezone.utc).isoformat()})
-        out = fs.create(entry, False)
+        out = fs.create(draft, False)
         try:
             out.write(body.encode("utf-8"))
         finally:
             out.close()
+        options = self.spark.sparkContext._gateway.new_array(self.spark._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        hadoop.FileContext.getFileContext(fs.getUri(), self.spark._jsc.hadoopConfiguration()).rename(
+            fs.makeQualified(draft), fs.makeQualified(entry), options)
         self.commits()
         assert self._log is not None
         self._log.append(commit)
@@ -142,17 +148,18 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         base = max((i for i, c in enumerate(commits) if c.kind in ("seed", "snapshot")), default=None)
         live = commits[base:] if base is not None else commits
-        parts: list[DataFrame] = []
+        # Versions with the same batches dropped since are read in one scan.
+        paths: dict[tuple[bool, tuple[int, ...]], list[str]] = {}
         for i, c in enumerate(live):
-            if c.kind == "drop":
-                continue
-            if c.kind == "seed":
-                df = self.spark.read.schema(schema).parquet(c.path) if schema else self.spark.read.parquet(c.path)
-            else:
-                df = self.spark.read.parquet(c.path)
-            dropped = [d.batch for d in live[i + 1:] if d.kind == "drop"]
+            if c.kind != "drop":
+                dropped = tuple(d.batch for d in live[i + 1:] if d.kind == "drop")
+                paths.setdefault((c.kind == "seed", dropped), []).append(c.path)
+        parts: list[DataFrame] = []
+        for (seeded, dropped), group in paths.items():
+            reader = self.spark.read.schema(schema) if schema and seeded else self.spark.read
+            df = reader.parquet(*group)
             if dropped:
-                df = df.where(~F.col("rowBatchId").isin(dropped))
+                df = df.where(~F.col("rowBatchId").isin(list(dropped)))
             parts.append(df)
         if not parts:
             return self.spark.createDataFrame([], schema)
@@ -165,9 +172,6 @@ class Warehouse:
         """The rows written by one version (an append or snapshot)."""
         return self.spark.read.parquet(self._version_path(table, version))
 
-    def last_version(self, table: str) -> int:
-        return max((c.version for c in self.commits(table)), default=-1)
-
     # ------------------------------------------------------------------- writing
     def replace(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> Commit:
         """Write ``df`` as the new contents of ``table``."""

@@ -6,13 +6,13 @@ files each micro-batch consumed, so a restart resumes where the last committed
 micro-batch ended.
 
 * :func:`publish_stream` hands each micro-batch to ``foreachBatch``, which
-  publishes the load batches it holds in ascending order.  A per-batch progress
-  table and the idempotent publish (known keys and logged errors are skipped)
-  make a replayed micro-batch harmless.
+  publishes the load batches it holds in ascending order.  A load batch may land in
+  several files, days apart: each publish inserts and logs only what is new, so
+  later files add their lines and a replayed micro-batch is harmless.
 * :func:`units_by_store_day_stream` and :func:`error_counts_stream` are stateful
-  aggregations in update mode.  Copies of a staged row land together and are
-  dropped within the watermark; state for a key is dropped once the watermark
-  passes it.
+  aggregations in update mode.  Batches may land in any order, so neither has a
+  watermark.  Their state holds the id of every line seen, to count copies once;
+  on long streams keep it in Spark's RocksDB state store.
 """
 
 from __future__ import annotations
@@ -35,9 +35,6 @@ PROGRESS = T.StructType([T.StructField("rowBatchId", T.IntegerType()), T.StructF
 
 # Lines dated more than this many days before their batch's first day are too late to count.
 LATENESS_DAYS = 56
-# State is kept this long past a line's event time, so rows the lateness rule keeps are never dropped.
-WATERMARK_DELAY = f"{LATENESS_DAYS + 14} days"
-
 
 def staged_stream(spark: SparkSession, path: str, schema: T.StructType = SALES_STG,
                   files_per_trigger: int | None = None) -> DataFrame:
@@ -53,21 +50,12 @@ def staged_stream(spark: SparkSession, path: str, schema: T.StructType = SALES_S
     return reader.option("pathGlobFilter", jvm_path.getName()).parquet(jvm_path.getParent().toString())
 
 
-def _finished_batches(wh: Warehouse) -> set[int]:
-    if not wh.has("stream_progress"):
-        return set()
-    return {r[0] for r in wh.table("stream_progress").select("rowBatchId").distinct().collect()}
-
-
 def publish_stream(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
-    """Publish every load batch the stream delivers, once each and in ascending order."""
+    """Publish what the stream delivers of each load batch, in ascending order."""
     def publish_micro_batch(df: DataFrame, epoch_id: int) -> None:
         landed = df.cache()
-        done = _finished_batches(wh)
         present = sorted(r[0] for r in landed.select("rowBatchId").distinct().collect() if r[0] is not None)
         for b in present:
-            if b in done:
-                continue
             result = pub.publish_sales(wh, b, staged=landed)
             n = result.table.count()
             wh.append("stream_progress", wh.spark.createDataFrame([(b, n)], PROGRESS), schema=PROGRESS)
@@ -87,40 +75,29 @@ def stream_publish_sales(spark: SparkSession, folder: str, root: str | None = No
     return wh.table("sales_fact").join(batches, "rowBatchId", "left_semi").select(*SALES_OUT)
 
 
-def _event_time() -> F.Column:
-    # A line's event time is its sale date, capped at the end of its batch's week so
-    # that a far-future date cannot push the watermark ahead of the batches.
-    return F.least(F.col("idCalender"), F.date_add(batch_first_day("rowBatchId"), 7)).cast("timestamp")
-
-
 def units_by_store_day_stream(stream: DataFrame) -> DataFrame:
     """Running units and lines per staged store number and sale date; copies count
     once, and lines dated over 56 days before their batch's week are dropped."""
     on_time = F.col("idCalender") >= F.date_sub(batch_first_day("rowBatchId"), LATENESS_DAYS)
-    lines = (stream.withColumn("event_ts", _event_time()).withWatermark("event_ts", WATERMARK_DELAY)
-             .dropDuplicatesWithinWatermark(["id"])
-             .where(F.col("idStore").isNotNull() & F.col("idCalender").isNotNull()
-                    & F.col("unitsSold").isNotNull() & on_time))
-    return (lines.groupBy("idStore", "idCalender", "event_ts")
+    lines = stream.dropDuplicates(["id"]).where(
+        F.col("idStore").isNotNull() & F.col("idCalender").isNotNull() & F.col("unitsSold").isNotNull() & on_time)
+    return (lines.groupBy("idStore", "idCalender")
             .agg(F.sum("unitsSold").alias("total_units"), F.count(F.lit(1)).alias("n_lines")))
 
 
 def error_counts_stream(stream: DataFrame, stores: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
     """Running counts of sales error rows per batch, column and message."""
-    staged = (stream.withColumn("event_ts", batch_first_day("rowBatchId").cast("timestamp"))
-              .withWatermark("event_ts", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["id"]))
-    errors = _violations_with_time(resolve_sales(staged, stores, products, calendar))
-    return (errors.groupBy("event_ts", "refRowBatchId", "refColumn", "error")
-            .agg(F.count(F.lit(1)).alias("n_errors")))
+    errors = _violations(resolve_sales(stream.dropDuplicates(["id"]), stores, products, calendar))
+    return errors.groupBy("refRowBatchId", "refColumn", "error").agg(F.count(F.lit(1)).alias("n_errors"))
 
 
-def _violations_with_time(resolved: DataFrame) -> DataFrame:
-    """Sales error rows (as the error log holds them) keeping the event time for the watermark."""
+def _violations(resolved: DataFrame) -> DataFrame:
+    """Batch, column and message of each sales error row, as the error log holds them."""
     hits = F.array(*[F.when(r.predicate, F.struct(F.lit(r.column).alias("refColumn"), F.lit(r.message).alias("error")))
                      for r in sales_rules()])
-    return (resolved.select("event_ts", F.col("rowBatchId").alias("refRowBatchId"),
+    return (resolved.select(F.col("rowBatchId").alias("refRowBatchId"),
                             F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("_hit"))
-            .select("event_ts", "refRowBatchId", "_hit.refColumn", "_hit.error"))
+            .select("refRowBatchId", "_hit.refColumn", "_hit.error"))
 
 
 def run_updates(agg: DataFrame, wh: Warehouse, table: str, checkpoint: str) -> None:
@@ -148,13 +125,10 @@ def streaming_units_by_store_day(spark: SparkSession, folder: str, root: str | N
     wh = Warehouse(spark, root or fresh_folder(spark, "stream"))
     stream = staged_stream(spark, table_path(folder, "sales_stg"))
     run_updates(units_by_store_day_stream(stream), wh, "units_by_store_day", f"{wh.root}/_streams/units")
-    latest = latest_updates(wh, "units_by_store_day", ["idStore", "idCalender", "event_ts"],
-                            ["total_units", "n_lines"])
+    latest = latest_updates(wh, "units_by_store_day", ["idStore", "idCalender"], ["total_units", "n_lines"])
     if latest is None:
         return spark.createDataFrame([], "idStore int, idCalender date, total_units bigint, n_lines bigint")
-    return (latest.groupBy("idStore", "idCalender")
-            .agg(F.sum("total_units").cast("bigint").alias("total_units"),
-                 F.sum("n_lines").cast("bigint").alias("n_lines")))
+    return latest
 
 
 def streaming_error_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -164,7 +138,7 @@ def streaming_error_counts(spark: SparkSession, folder: str, root: str | None =
     stream = staged_stream(spark, table_path(folder, "sales_stg"))
     agg = error_counts_stream(stream, t["store_dim"], t["product_dim"], t["calendar_days"])
     run_updates(agg, wh, "error_counts", f"{wh.root}/_streams/errors")
-    latest = latest_updates(wh, "error_counts", ["event_ts", "refRowBatchId", "refColumn", "error"], ["n_errors"])
+    latest = latest_updates(wh, "error_counts", ["refRowBatchId", "refColumn", "error"], ["n_errors"])
     if latest is None:
         return spark.createDataFrame([], "refRowBatchId int, refColumn string, error string, n_errors bigint")
     return latest.select("refRowBatchId", "refColumn", "error", F.col("n_errors").cast("bigint"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from stockroom import analytics, jobs
 from stockroom.sources.tables import TableFolder
 from stockroom.streaming import sales_stream
 
+from .golden import LANDED, write_folder
+
 
 def test_receipt_sketch_within_bounds(spark, sf001):
     approx = analytics.approx_receipts_by_store_month(spark, sf001)
@@ -67,3 +71,31 @@ def test_top_products_cover_every_share_of_one_percent(spark, sf001):
     got = {r.idProduct: r.approx_lines for r in analytics.approx_top_products(spark, sf001).collect()}
     assert {p for p, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[p] >= 0.009 * n and abs(c - exact[p]) <= 0.001 * n for p, c in got.items())
+
+
+def made_up_sales(spark, scratch, lines, products=((1, "Toys"), (2, "toys"), (3, "Games"))):
+    """A table folder with sales of (date, store, product, units, receipt)."""
+    sales = [(i, f"k{i}", int(f"{day:%Y%m%d}"), receipt, store, product, units, 1, LANDED)
+             for i, (day, store, product, units, receipt) in enumerate(lines)]
+    dims = [(i, str(i), f"p{i}", category, Decimal(1), Decimal(2), 1, LANDED, LANDED) for i, category in products]
+    return write_folder(spark, f"{scratch}/tables", {"sales_fact": sales, "product_dim": dims})
+
+
+def test_a_spike_among_equal_days_is_an_anomaly(spark, scratch):
+    # Mondays of one month, most of them alike.
+    mondays = [dt.date(2023, 1, d) for d in (2, 9, 16, 23, 30)]
+    folder = made_up_sales(spark, scratch, [(d, s, 1, 500 if (s, d.day) == (1, 16) else 5, "r") for s in (1, 2) for d in mondays])
+    assert [(r.idStore, r.date, r.units) for r in analytics.sales_anomalies(spark, folder).collect()] == [(1, mondays[2], 500)]
+
+
+def test_forecast_leaves_out_the_week_in_progress(spark, scratch):
+    days = [dt.date(2023, 1, 2) + dt.timedelta(days=i) for i in range(30)]
+    folder = made_up_sales(spark, scratch, [(d, 1, 1, 1, "r") for d in days])
+    row = analytics.demand_forecast(spark, folder).first()
+    assert (row.forecast_week_start, row.avg_units_short) == (dt.date(2023, 1, 30), 7.0)
+
+
+def test_stores_are_clustered_with_categories_that_differ_in_case(spark, scratch):
+    lines = [(dt.date(2023, 1, 2 + s), s, 1 + s % 3, 2, f"r{s}{i}") for s in range(1, 7) for i in range(3)]
+    rows = analytics.store_clusters(spark, made_up_sales(spark, scratch, lines), k=3).collect()
+    assert {r.idStore for r in rows} == set(range(1, 7)) and all(r.mean_basket_items == 2 for r in rows)

@@ -26,10 +26,9 @@ def test_surrogate_keys_follow_code_point_order(spark):
     assert out == {" 1": 11, "00": 12, "1": 13, "S": 14}
 
 
-def test_both_numbering_paths_agree_and_ignore_partitioning(spark, monkeypatch):
+def test_numbering_ignores_partitioning(spark):
     df = spark.range(5000).select(F.format_string("k%05d", (F.col("id") * 7919) % 5000).alias("rowKey"))
     small = {r.rowKey: r.id for r in keys.assign_surrogate_keys(df, ["rowKey"], 100).collect()}
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 10)
     big = {r.rowKey: r.id for r in keys.assign_surrogate_keys(df.repartition(11), ["rowKey"], 100, partitions=5)
            .collect()}
     assert small == big
