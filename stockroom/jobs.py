@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.staging import staged_batch_ids
-from .plans import audits, reports
+from .plans import audits, deliveries, reports
 from .plans import calendar as cal
 from .plans import publish as pub
 from .plans.reports import Star
@@ -371,6 +371,21 @@ def error_log_append(spark: SparkSession, folder: str, batches: Sequence[int] |
     return wh.table("errors")
 
 
+def delivery_type_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered value that does not fit its staging column."""
+    t = TableFolder(spark, folder)
+    sales, products = (deliveries.type_errors(t[raw], staging).select(F.lit(raw).alias("table"), "*")
+                       for raw, staging in (("sales_raw", "sales_stg"), ("product_raw", "product_stg")))
+    return sales.unionAll(products)
+
+
+def stage_deliveries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the delivered product and sales lines into staging; the sales lines staged."""
+    wh, t, now = open_warehouse(spark, folder, root), TableFolder(spark, folder), pub.utc_now()
+    deliveries.stage(wh, t["product_raw"], "product_stg", now)
+    return deliveries.stage(wh, t["sales_raw"], "sales_stg", now)
+
+
 def create_warehouse_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Create an empty warehouse with the declared tables; one row per column with its
     declared type, NOT NULL and key flags, width, and the type the same column has in
