@@ -13,17 +13,19 @@ batch, and a single publish takes the oldest staged batch.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators.keys import max_id
 from .operators.staging import staged_batch_ids
-from .plans import audits, deliveries, reports
+from .plans import audits, deliveries, prices, reports
 from .plans import calendar as cal
 from .plans import publish as pub
 from .plans.reports import Star
 from .schemas import REQUIRED, STAGING_TABLES, TABLES, UNIQUE, WIDTHS, Mode
-from .session import fresh_folder
+from .session import checkpoint_root, fresh_folder
 from .sources.tables import TableFolder
 from .sources.warehouse import Warehouse
 
@@ -232,6 +234,38 @@ def turnover_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return audits.turnover_restatement(t["sales_fact"], t["product_dim"], t["product_stg"])
 
 
+def price_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store every price that each product has held as table ``price_history`` of the warehouse.
+
+    Run it before the staged product batches are purged; the table is written on return."""
+    wh = open_warehouse(spark, folder, root)
+    commit = wh.replace("price_history", prices.price_history(wh.table("product_stg"), wh.table("product_dim")))
+    return wh.version_rows("price_history", commit.version)
+
+
+def turnover_at_sale_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all staged products, stores and sales; turnover per store and month at the
+    prices in force when each sale was loaded, and at the last ones."""
+    wh = open_warehouse(spark, folder)
+    history = wh.replace("price_history", prices.price_history(wh.table("product_stg"), wh.table("product_dim")))
+    opening = max_id(wh.table("sales_fact"))
+    publish_all(wh, tables=("product_stg", "store_stg", "sales_stg"))
+    return prices.turnover_at_sale_prices(
+        wh.table("sales_fact"), opening, wh.version_rows("price_history", history.version),
+        wh.table("store_dim"), wh.table("product_dim"), wh.table("calendar_days"))
+
+
+def like_for_like_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return prices.like_for_like_turnover(t["sales_fact"], t["product_dim"], t["calendar_days"])
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    t = TableFolder(spark, folder)
+    return prices.product_abc_classes(t["sales_fact"], t["product_dim"])
+
+
 # ----------------------------------------------------------------------- publish
 def _batches_or_first(wh: Warehouse, staging: str, batches: Sequence[int] | None) -> list[int]:
     return list(batches) if batches is not None else [_first_batch(wh.table(staging))]
@@ -278,11 +312,23 @@ def publish_sales(spark: SparkSession, folder: str, batches: Sequence[int] | Non
                   mode: Mode | str = Mode.CORRECTED) -> DataFrame:
     """Publish sales batches in order; the lines they inserted."""
     wh = open_warehouse(spark, folder)
-    inserted = None
-    for b in _batches_or_first(wh, "sales_stg", batches):
-        rows = pub.publish_sales(wh, b, mode).table.select(*SALES_OUT)
-        inserted = rows if inserted is None else inserted.unionByName(rows)
-    return inserted
+    return _inserted_sales(wh, _batches_or_first(wh, "sales_stg", batches), mode)
+
+
+def _inserted_sales(wh: Warehouse, batches: Sequence[int], mode: Mode | str = Mode.CORRECTED) -> DataFrame:
+    """Publish sales batches in the given order; the lines that they inserted.
+
+    A failing batch raises; those before it stay published and those after it stay staged."""
+    none = wh.table("sales_fact").select(*SALES_OUT).limit(0)
+    # A batch that is listed again has nothing new.
+    return reduce(DataFrame.unionByName, [pub.publish_sales(wh, b, mode).table.select(*SALES_OUT) for b in dict.fromkeys(batches)] or [none])
+
+
+def publish_sales_batches(spark: SparkSession, folder: str, batches: Sequence[int] | None = None) -> DataFrame:
+    """Publish the named sales batches (by default all that are staged) one after another
+    against the dimensions as they are; the lines inserted."""
+    wh = open_warehouse(spark, folder)
+    return _inserted_sales(wh, staged_batch_ids(wh.table("sales_stg")) if batches is None else batches)
 
 
 def publish_sales_literal(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,17 +347,17 @@ def publish_inventory(spark: SparkSession, folder: str, batches: Sequence[int] |
     return inserted
 
 
-def publish_all(wh: Warehouse, mode: Mode | str = Mode.CORRECTED) -> list[int]:
-    """Publish every staged batch in ascending order, dimensions before facts, purging
+def publish_all(wh: Warehouse, mode: Mode | str = Mode.CORRECTED, tables: Sequence[str] = STAGING_TABLES) -> list[int]:
+    """Publish every batch staged in ``tables`` in ascending order, dimensions before facts, purging
     each batch from staging after its publish.  A failing batch raises, leaving the
     earlier batches published and the later ones staged.  Returns the batches done."""
-    present = {name: set(staged_batch_ids(wh.table(name))) for name in STAGING_TABLES}
+    present = {name: set(staged_batch_ids(wh.table(name))) for name in tables}
     done = []
     for b in sorted(set().union(*present.values())):
-        for name in STAGING_TABLES:
+        for name in tables:
             if b in present[name]:
                 pub.PUBLISHERS[name](wh, b, mode)
-        for name in STAGING_TABLES:
+        for name in tables:
             if b in present[name]:
                 pub.purge(wh, name, b)
         done.append(b)
@@ -341,11 +387,7 @@ def republish_late_sales(spark: SparkSession, folder: str) -> DataFrame:
     for name in ("product_stg", "store_stg"):
         for b in staged_batch_ids(wh.table(name)):
             pub.PUBLISHERS[name](wh, b)
-    inserted = None
-    for b in staged_batch_ids(wh.table("sales_stg")):
-        rows = pub.publish_sales(wh, b).table.select(*SALES_OUT)
-        inserted = rows if inserted is None else inserted.unionByName(rows)
-    return inserted
+    return _inserted_sales(wh, staged_batch_ids(wh.table("sales_stg")))
 
 
 def purge_batch(spark: SparkSession, folder: str, batch_id: int | None = None,
