@@ -31,6 +31,8 @@ from .texts import batches, mix
 #: Words of a block.  Short blocks keep small sources near their targets.
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
+#: Slots that a task fills, about.
+TASK_SLOTS = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Bits of the hash that name a cell.
@@ -183,7 +185,9 @@ def draw(spark: SparkSession, sources: list[Source], block_words: int = BLOCK_WO
                     ["shard", "slot", "source", "block"])
 
     plan = spark.range(0, 1, 1, 1).mapInArrow(planned, "shard long, slots long, slot long, number long, first long, count long")
-    return plan.repartition("shard", "number").mapInArrow(filled, "shard long, slot long, source string, block long")
+    # A plan row is small but stands for many slots, so the number of tasks follows the slots.
+    tasks = 1 + sum(_slots(s, block_words) for s in sources) // TASK_SLOTS
+    return plan.repartition(tasks, "shard", "number").mapInArrow(filled, "shard long, slot long, source string, block long")
 
 
 def assemble(pieces: DataFrame, slots: DataFrame) -> DataFrame:
