@@ -3,7 +3,7 @@
 Known licences come in many spellings.  Case, punctuation, white space, copyright lines
 and equivalent spellings are levelled before hashing, so one digest stands for all of
 them.  The digest of a whole document is looked up among those of full licence texts, and
-that of each of its lines among those of the notices that name a licence.
+those of its lines and paragraphs among those of the notices that name a licence.
 """
 
 from __future__ import annotations
@@ -22,25 +22,73 @@ SPELLINGS = {
     "favour": "favor", "merchantibility": "merchantability", "noninfringement": "non infringement",
     "copyright owner": "copyright holder", "copyright owners": "copyright holders", "https": "http",
 }
-#: One-line notices, by the SPDX identifier of the licence they name.
-NOTICES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3.",
-                     "Licensed under the GNU General Public License, version 3."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
+#: What notices call each licence, by its SPDX identifier.  A GNU licence without a version is any of them.
+NAMES = {
+    "MIT": ["the MIT License"],
+    "ISC": ["the ISC License"],
+    "0BSD": ["the BSD Zero Clause License", "the Zero-Clause BSD License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License", "the Modified BSD License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1", "the Mozilla Public License 1.1", "the MPL 1.1"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License, v. 2.0", "the Mozilla Public License 2.0", "the MPL 2.0"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal"],
+    "GPL-1.0-or-later": ["the GNU General Public License", "the GNU GPL", "the GPL"],
+    "LGPL-2.0-or-later": ["the GNU Lesser General Public License", "the GNU LGPL", "the LGPL"],
 }
-HINT = r"(?i)licen[cs]"
+GNU = [("GPL", "General", "1.0"), ("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Library General", "2.0"),
+       ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0")]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: Notices in words of their own.
+NOTICES = [
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    *(("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+       f"distributed with this file, You can obtain one at http://{site}mozilla.org/MPL/2.0/.") for site in ("", "www.")),
+]
+GNU_NOTICE = ("This {} is free software; you can redistribute it and/or modify it under the terms of the {} "
+              "as published by the Free Software Foundation; {}")
+THINGS = ("work", "project", "software", "program", "library", "file", "document")
+HINT = r"(?i)licen[cs]|rights\s+reserved|(?:released|distributed)\s+under"
+#: Ends of lines; "All rights reserved" is a line of its own also where it follows a copyright.
+LINE_END = r"\n|(?i)(?=\ball\s+rights\s+reserved)"
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
+
+
+def usual_notices() -> list[tuple[str, str]]:
+    """The licence and text of each notice: ``NOTICES``, and the usual phrases with each name of a licence."""
+    named = [(k, name) for k, names in NAMES.items() for name in names]
+    for short, long in CREATIVE_COMMONS.items():
+        named += [(f"CC-{short}-4.0", name) for name in (f"CC {short} 4.0", *(f"{a} Creative Commons {long} 4.0 International License" for a in ("a", "the")))]
+    found = list(NOTICES)
+    for short, long, version in GNU:
+        title, only, later = f"GNU {long} Public License", f"{short}-{version}-only", f"{short}-{version}-or-later"
+        for v in sorted({version, version.removesuffix(".0")}):
+            names = [f"the {n}{x}{v}" for n in (title, f"GNU {short}", short) for x in (", version ", " v", " ")] + [f"the {short}v{v}"]
+            named += [(only, n) for n in names] + [(later, n + x) for n in names for x in (" or later", " or any later version")]
+            for thing in THINGS:
+                found += [(only, GNU_NOTICE.format(thing, title, f"version {v} of the License.")),
+                          (later, GNU_NOTICE.format(thing, title, f"either version {v} of the License, or (at your option) any later version."))]
+        found.append((only, f"SPDX-License-Identifier: {short}-{version}"))
+    found += [(k, f"SPDX-License-Identifier: {k}") for k in sorted({k for k, _ in named})]
+    starts = [f"{what}{how} under {terms}" for how in ("licensed", "released", "distributed") for terms in ("", "the terms of ")
+              for what in ("", *(f"This {thing} is " for thing in THINGS))]
+    return found + [(k, start + name + ".") for k, name in named for start in starts]
+
+
+def without_copyright(text: Column) -> Column:
+    """The text in lower case, without copyright lines."""
+    low = F.lower(text)
+    marked = low.contains("copyright") | low.contains("(c)") | low.contains("©")
+    return F.when(~marked, low).otherwise(F.regexp_replace(low, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$", " "))
 
 
 def canonical(text: Column) -> Column:
-    """The text in lower case, as words with single spaces, without copyright lines."""
-    low = F.lower(text)
-    marked = low.contains("copyright") | low.contains("(c)") | low.contains("©")
-    bare = F.when(~marked, low).otherwise(F.regexp_replace(low, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$", " "))
+    """The text in lower case and usual spelling, as words with single spaces."""
     # Two spaces between words give each its own on both sides.
-    words = F.concat(F.lit(" "), F.regexp_replace(bare, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
         words = F.replace(words, *(F.lit(f" {x.replace(' ', '  ')} ") for x in (spelling, usual)))
     return F.trim(F.replace(words, F.lit("  "), F.lit(" ")))
@@ -51,27 +99,37 @@ def digest(text: Column) -> Column:
     return F.nullif(F.sha2(canonical(text).cast("binary"), 256), F.sha2(F.lit(b""), 256))
 
 
+def notice_digest(text: Column) -> Column:
+    """The digest of a notice, in which "2+" means "2 or later"."""
+    return digest(F.regexp_replace(text, r"(?<=\d)\+", " or later"))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license, notice, text): the full texts in this package, with and without their title, and ``NOTICES``."""
+    """(license, notice, text): the full texts in this package, with and without their title, and the usual notices.
+
+    The text of a GNU licence doesn't say whether later versions may be used, so it stands for its own version only.
+    """
     texts = {f.name.removesuffix(".txt"): f.read_text("utf-8")
              for f in (resources.files(__package__) / "license_texts").iterdir() if f.name.endswith(".txt")}
-    full = [(name, False, t) for name, text in texts.items() for t in (text, text.partition("\n")[2])]
-    return spark.createDataFrame(full + [(k, True, n) for k, v in NOTICES.items() for n in v], "license string, notice boolean, text string")
+    full = [(name, False, t) for name, text in texts.items() for t in (text, text.strip().partition("\n\n")[2])]
+    return spark.createDataFrame(full + [(k, True, n) for k, n in usual_notices()], "license string, notice boolean, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, hint: str = HINT) -> DataFrame:
     """(doc_id, digest, license, notices) of each row of ``docs`` (doc_id, text).
 
     ``license`` is that whose text the whole document is, else null; ``notices`` are the
-    licences that single lines name, in order.  Null and empty texts have neither.  Every
-    known notice matches ``hint``, so other lines aren't hashed.
+    licences that single lines or paragraphs name, in order.  Null and empty texts have
+    neither.  Every known notice matches ``hint``, so other lines aren't hashed.
     """
-    digests = known.select("license", "notice", digest(F.col("text")).alias("of")).dropDuplicates(["notice", "of"])
-    notices = docs.where(F.col("text").rlike(hint)).select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(
-        F.col("line").rlike(hint)).select("doc_id", "text_hash", digest(F.col("line")).alias("digest")).join(
+    digests = known.select("license", "notice", F.when(F.col("notice"), notice_digest(F.col("text"))).otherwise(
+        digest(without_copyright(F.col("text")))).alias("of")).dropDuplicates(["notice", "of"])
+    parts = F.array_union(F.split("text", LINE_END), F.split(without_copyright(F.col("text")), PARAGRAPH_END))
+    notices = docs.where(F.col("text").rlike(hint)).select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(parts).alias("part")).where(
+        F.col("part").rlike(hint)).select("doc_id", "text_hash", notice_digest(F.col("part")).alias("digest")).join(
         digests.where("notice"), F.col("digest") == F.col("of")).groupBy(
         F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_text")).agg(F.sort_array(F.collect_set("license")).alias("notices"))
-    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), digest(F.col("text")).alias("digest")).join(
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), digest(without_copyright(F.col("text"))).alias("digest")).join(
         digests.where("not notice"), F.col("digest") == F.col("of"), "left")
     return whole.join(notices, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("text_hash") == F.col("in_text")), "left").select(
         "doc_id", "digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
