@@ -99,3 +99,12 @@ def test_stores_are_clustered_with_categories_that_differ_in_case(spark, scratch
     lines = [(dt.date(2023, 1, 2 + s), s, 1 + s % 3, 2, f"r{s}{i}") for s in range(1, 7) for i in range(3)]
     rows = analytics.store_clusters(spark, made_up_sales(spark, scratch, lines), k=3).collect()
     assert {r.idStore for r in rows} == set(range(1, 7)) and all(r.mean_basket_items == 2 for r in rows)
+
+
+def test_stores_that_differ_in_one_category_are_told_apart(spark, scratch):
+    categories = ["Baby", "Dairy", "Fish", "Garden", "Produce", "Snacks", "Toys", None]
+    lines = [(dt.date(2023, 1, 2), s, s, 2, f"r{s}") for s in range(1, 9)]
+    folder = made_up_sales(spark, scratch, lines, list(enumerate(categories, 1)))
+    features = analytics.store_features(TableFolder(spark, folder)).collect()
+    assert len({tuple(r.categories.toArray()) for r in features}) == 8 and all(r.categories.toArray().sum() == 1 for r in features)
+    assert len({r.cluster for r in analytics.store_clusters(spark, folder, k=8).collect()}) == 8
