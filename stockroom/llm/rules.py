@@ -1,7 +1,8 @@
 """Quality rules of single texts and of the hosts they come from.
 
 Each text is measured once: its length, symbols, repeated lines and repeated three-word
-windows.  The documents that fail a rule are counted by host.  A host with few documents
+windows.  The documents that fail a rule are counted by host; too many symbols or repeated
+lines count there only, and don't reject a text by themselves.  A host with few documents
 says little, so its failure rate is shrunk towards all hosts by a beta prior, fitted to
 the hosts' own rates.  Documents of a host that mostly fails are rejected with it.
 """
@@ -21,6 +22,9 @@ from .texts import utf8
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+#: Symbols per hundred words, and repeated lines per hundred, above which a text counts against its host.
+MAX_SYMBOL_PERCENT = 10
+MAX_DUP_LINE_PERCENT = 30
 #: A host above this shrunk failure rate is rejected whole.
 MAX_HOST_RATE = 0.5
 SYMBOLS = b"#*$%&|<>"
@@ -43,26 +47,31 @@ def repeated_words(words: list[bytes]) -> int:
     return int(hit.sum())
 
 
+def filled_lines(text: bytes) -> list[bytes]:
+    return [line for line in text.split(b"\n") if line.strip()]
+
+
 def measure(text: bytes) -> tuple[int, int, int, int, int]:
     """The values of ``MEASURES``; characters are code points."""
     words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
+    lines = filled_lines(text)
     return (len(words), len(text.translate(None, _NOT_STARTS)), len(text) - len(text.translate(None, SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(words))
 
 
 def measured(docs: DataFrame, host: str) -> DataFrame:
-    """(doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of each row."""
+    """(doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines) of each row."""
     kind = docs.schema["doc_id"].dataType.simpleString()
+    names = [*MEASURES, "n_lines"]
 
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            values = np.array([measure(t) for t in utf8(part.column("text"))], dtype=np.int64).reshape(-1, len(MEASURES))
+            values = np.array([(*measure(t), len(filled_lines(t))) for t in utf8(part.column("text"))], dtype=np.int64).reshape(-1, len(names))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("host"), *map(pa.array, values.T)], ["doc_id", "host", *MEASURES])
+                [part.column("doc_id"), part.column("host"), *map(pa.array, values.T)], ["doc_id", "host", *names])
 
     return docs.select("doc_id", "text", F.col(host).cast("string").alias("host")).mapInArrow(
-        rows, f"doc_id {kind}, host string, " + ", ".join(f"{m} long" for m in MEASURES))
+        rows, f"doc_id {kind}, host string, " + ", ".join(f"{m} long" for m in names))
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
@@ -85,9 +94,14 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 def host_verdicts(measures: DataFrame, limit: float = MAX_HOST_RATE) -> DataFrame:
-    """(host, docs, failed, host_rate, host_failed); documents without a host are one host."""
+    """(host, docs, failed, host_rate, host_failed); documents without a host are one host.
+
+    A document fails here by the base rules, or by too many symbols or repeated lines.
+    """
+    failed = F.col("base_failed") | (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("n_words")) | (
+        100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("n_lines"))
     hosts = stored(measures.groupBy("host").agg(
-        F.count("*").alias("docs"), F.sum(F.col("base_failed").cast("long")).alias("failed")), "hosts")
+        F.count("*").alias("docs"), F.sum(failed.cast("long")).alias("failed")), "hosts")
     a, b = beta_prior(hosts)
     return hosts.withColumn("host_rate", (F.col("failed") + a) / (F.col("docs") + a + b)).withColumn(
         "host_failed", F.col("host_rate") > limit)
