@@ -13,18 +13,16 @@ batch, and a single publish takes the oldest staged batch.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.keys import max_id
 from .operators.staging import staged_batch_ids
 from .plans import audits, deliveries, prices, reports
 from .plans import calendar as cal
 from .plans import publish as pub
 from .plans.reports import Star
-from .schemas import REQUIRED, STAGING_TABLES, TABLES, UNIQUE, WIDTHS, Mode
+from .schemas import STAGING_TABLES, Mode
 from .session import checkpoint_root, fresh_folder
 from .sources.tables import TableFolder
 from .sources.warehouse import Warehouse
@@ -41,7 +39,7 @@ def _star(t: TableFolder) -> Star:
 def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
     """A warehouse whose tables start as those of ``folder``; changes go to ``root``
     (by default a new folder under the session's shared working folder)."""
-    return Warehouse.open(spark, root or fresh_folder(spark, "warehouse"), seed_folder=folder, tables=SEEDED)
+    return Warehouse(spark, root or fresh_folder(spark, "warehouse"), folder, SEEDED)
 
 
 def _first_batch(df: DataFrame) -> int:
@@ -185,16 +183,13 @@ def check_published_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_staged_batches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Report staging rows that break the staging schema, and hold them back: the
-    warehouse opened over ``folder`` gets staging tables without the violating ids
-    and a ``quarantine_<table>`` table with them."""
+    """Report staging rows that break the staging schema, and hold them back: they are
+    copied to a ``quarantine_<table>`` table, whose rows no publish takes."""
     wh = open_warehouse(spark, folder, root)
     staging = {name: wh.table(name) for name in STAGING_TABLES}
     found = audits.validate_staged_batches(staging).checkpoint(eager=True)
-    for name, df in staging.items():
-        clean, held = audits.quarantine(df, name, found)
-        wh.append(f"quarantine_{name}", held, schema=TABLES[name])
-        wh.replace(name, clean)
+    for name, rows in staging.items():
+        wh.append(f"quarantine_{name}", audits.held_back(rows, name, found))
     return found
 
 
@@ -239,19 +234,19 @@ def price_history(spark: SparkSession, folder: str, root: str | None = None) ->
 
     Run it before the staged product batches are purged; the table is written on return."""
     wh = open_warehouse(spark, folder, root)
-    commit = wh.replace("price_history", prices.price_history(wh.table("product_stg"), wh.table("product_dim")))
-    return wh.version_rows("price_history", commit.version)
+    wh.replace_partitions("price_history", prices.price_history(wh.table("product_stg"), wh.table("product_dim")))
+    return wh.table("price_history")
 
 
 def turnover_at_sale_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all staged products, stores and sales; turnover per store and month at the
     prices in force when each sale was loaded, and at the last ones."""
     wh = open_warehouse(spark, folder)
-    history = wh.replace("price_history", prices.price_history(wh.table("product_stg"), wh.table("product_dim")))
-    opening = max_id(wh.table("sales_fact"))
+    wh.append("price_history", prices.price_history(wh.table("product_stg"), wh.table("product_dim")))
+    opening = wh.largest_id("sales_fact")
     publish_all(wh, tables=("product_stg", "store_stg", "sales_stg"))
     return prices.turnover_at_sale_prices(
-        wh.table("sales_fact"), opening, wh.version_rows("price_history", history.version),
+        wh.table("sales_fact"), opening, wh.table("price_history"),
         wh.table("store_dim"), wh.table("product_dim"), wh.table("calendar_days"))
 
 
@@ -267,101 +262,64 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------- publish
-def _batches_or_first(wh: Warehouse, staging: str, batches: Sequence[int] | None) -> list[int]:
-    return list(batches) if batches is not None else [_first_batch(wh.table(staging))]
+SALES_OUT = ["rowKey", "idCalender", "receipt", "idStore", "idProduct", "unitsSold", "rowBatchId"]
+STOCK_OUT = ["rowKey", "idStore", "idProduct", "inStock", "rowBatchId"]
+
 
+def _publish(wh: Warehouse, staging: str, batches: Sequence[int] | None, mode: Mode | str = Mode.CORRECTED) -> DataFrame:
+    """Publish batches of one staging table in the given order, by default the oldest."""
+    return pub.publish(wh, batches if batches is not None else [_first_batch(wh.table(staging))], (staging,), mode).table
 
-def publish_products(spark: SparkSession, folder: str, batches: Sequence[int] | None = None,
-                     mode: Mode | str = Mode.CORRECTED) -> DataFrame:
+
+def publish_products(spark: SparkSession, folder: str, batches: Sequence[int] | None = None) -> DataFrame:
     """Publish product batches in order; the dimension after the last one."""
-    wh = open_warehouse(spark, folder)
-    result = None
-    for b in _batches_or_first(wh, "product_stg", batches):
-        result = pub.publish_products(wh, b, mode)
-    cols = ["id", "rowKey", "name", "category", "cost", "price", "rowBatchId"]
-    if Mode(mode) is Mode.CORRECTED:
-        cols += ["rowCreated", "rowModified"]
-    return result.table.select(*cols)
+    return _publish(open_warehouse(spark, folder), "product_stg", batches)
 
 
 def publish_products_literal(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_products(spark, folder, None, Mode.LITERAL)
+    products = _publish(open_warehouse(spark, folder), "product_stg", None, Mode.LITERAL)
+    return products.select("id", "rowKey", "name", "category", *[F.col(c).cast("decimal(18,0)").alias(c) for c in ("cost", "price")], "rowBatchId")
 
 
-def publish_stores(spark: SparkSession, folder: str, batches: Sequence[int] | None = None,
-                   mode: Mode | str = Mode.CORRECTED) -> DataFrame:
+def publish_stores(spark: SparkSession, folder: str, batches: Sequence[int] | None = None) -> DataFrame:
     """Publish store batches in order; the dimension after the last one."""
-    wh = open_warehouse(spark, folder)
-    result = None
-    for b in _batches_or_first(wh, "store_stg", batches):
-        result = pub.publish_stores(wh, b, mode)
-    cols = ["id", "rowKey", "name", "city", "location", "rowBatchId"]
-    if Mode(mode) is Mode.CORRECTED:
-        cols += ["rowCreated", "rowModified"]
-    return result.table.select(*cols)
+    return _publish(open_warehouse(spark, folder), "store_stg", batches)
 
 
 def publish_stores_literal(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_stores(spark, folder, None, Mode.LITERAL)
-
-
-SALES_OUT = ["rowKey", "idCalender", "receipt", "idStore", "idProduct", "unitsSold", "rowBatchId"]
+    stores = _publish(open_warehouse(spark, folder), "store_stg", None, Mode.LITERAL)
+    return stores.select("id", "rowKey", "name", "city", "location", "rowBatchId")
 
 
 def publish_sales(spark: SparkSession, folder: str, batches: Sequence[int] | None = None,
                   mode: Mode | str = Mode.CORRECTED) -> DataFrame:
     """Publish sales batches in order; the lines they inserted."""
-    wh = open_warehouse(spark, folder)
-    return _inserted_sales(wh, _batches_or_first(wh, "sales_stg", batches), mode)
-
-
-def _inserted_sales(wh: Warehouse, batches: Sequence[int], mode: Mode | str = Mode.CORRECTED) -> DataFrame:
-    """Publish sales batches in the given order; the lines that they inserted.
-
-    A failing batch raises; those before it stay published and those after it stay staged."""
-    none = wh.table("sales_fact").select(*SALES_OUT).limit(0)
-    # A batch that is listed again has nothing new.
-    return reduce(DataFrame.unionByName, [pub.publish_sales(wh, b, mode).table.select(*SALES_OUT) for b in dict.fromkeys(batches)] or [none])
+    return _publish(open_warehouse(spark, folder), "sales_stg", batches, mode).select(*SALES_OUT)
 
 
 def publish_sales_batches(spark: SparkSession, folder: str, batches: Sequence[int] | None = None) -> DataFrame:
-    """Publish the named sales batches (by default all that are staged) one after another
-    against the dimensions as they are; the lines inserted."""
+    """Publish the named sales batches (by default all that are staged) in order against the
+    dimensions as they are; the lines inserted."""
     wh = open_warehouse(spark, folder)
-    return _inserted_sales(wh, staged_batch_ids(wh.table("sales_stg")) if batches is None else batches)
+    return _publish(wh, "sales_stg", staged_batch_ids(wh.table("sales_stg")) if batches is None else batches).select(*SALES_OUT)
 
 
 def publish_sales_literal(spark: SparkSession, folder: str) -> DataFrame:
     return publish_sales(spark, folder, None, Mode.LITERAL)
 
 
-def publish_inventory(spark: SparkSession, folder: str, batches: Sequence[int] | None = None,
-                      mode: Mode | str = Mode.CORRECTED) -> DataFrame:
+def publish_inventory(spark: SparkSession, folder: str, batches: Sequence[int] | None = None) -> DataFrame:
     """Publish stock batches in order; the records they inserted."""
-    wh = open_warehouse(spark, folder)
-    inserted = None
-    for b in _batches_or_first(wh, "inventory_stg", batches):
-        rows = pub.publish_inventory(wh, b, mode).table.select(
-            "rowKey", "idStore", "idProduct", "inStock", "rowBatchId")
-        inserted = rows if inserted is None else inserted.unionByName(rows)
-    return inserted
+    return _publish(open_warehouse(spark, folder), "inventory_stg", batches).select(*STOCK_OUT)
 
 
 def publish_all(wh: Warehouse, mode: Mode | str = Mode.CORRECTED, tables: Sequence[str] = STAGING_TABLES) -> list[int]:
-    """Publish every batch staged in ``tables`` in ascending order, dimensions before facts, purging
-    each batch from staging after its publish.  A failing batch raises, leaving the
-    earlier batches published and the later ones staged.  Returns the batches done."""
-    present = {name: set(staged_batch_ids(wh.table(name))) for name in tables}
-    done = []
-    for b in sorted(set().union(*present.values())):
-        for name in tables:
-            if b in present[name]:
-                pub.PUBLISHERS[name](wh, b, mode)
-        for name in tables:
-            if b in present[name]:
-                pub.purge(wh, name, b)
-        done.append(b)
-    return done
+    """Publish every batch staged in ``tables`` in ascending order, dimensions before facts, and
+    purge them from staging.  A failing batch raises, leaving the earlier batches published
+    and purged and the later ones staged.  Returns the batches done."""
+    batches = sorted(set().union(*(staged_batch_ids(wh.table(name)) for name in tables)))
+    pub.publish(wh, batches, tables, mode, purge_after=True)
+    return batches
 
 
 def sales_by_business_keys(wh: Warehouse) -> DataFrame:
@@ -385,9 +343,8 @@ def republish_late_sales(spark: SparkSession, folder: str) -> DataFrame:
     the sales lines inserted."""
     wh = open_warehouse(spark, folder)
     for name in ("product_stg", "store_stg"):
-        for b in staged_batch_ids(wh.table(name)):
-            pub.PUBLISHERS[name](wh, b)
-    return _inserted_sales(wh, staged_batch_ids(wh.table("sales_stg")))
+        _publish(wh, name, staged_batch_ids(wh.table(name)))
+    return _publish(wh, "sales_stg", staged_batch_ids(wh.table("sales_stg"))).select(*SALES_OUT)
 
 
 def purge_batch(spark: SparkSession, folder: str, batch_id: int | None = None,
@@ -409,7 +366,7 @@ def error_log_append(spark: SparkSession, folder: str, batches: Sequence[int] |
     t = TableFolder(spark, folder)
     for b in batches:
         errors = audits.sales_errors(wh.table("sales_stg"), t["store_dim"], t["product_dim"], t["calendar_days"], [b])
-        pub.append_errors(wh, errors)
+        pub.append_errors(wh, errors, [b])
     return wh.table("errors")
 
 
@@ -426,29 +383,3 @@ def stage_deliveries(spark: SparkSession, folder: str, root: str | None = None)
     wh, t, now = open_warehouse(spark, folder, root), TableFolder(spark, folder), pub.utc_now()
     deliveries.stage(wh, t["product_raw"], "product_stg", now)
     return deliveries.stage(wh, t["sales_raw"], "sales_stg", now)
-
-
-def create_warehouse_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Create an empty warehouse with the declared tables; one row per column with its
-    declared type, NOT NULL and key flags, width, and the type the same column has in
-    ``folder`` (NULL where that table or column is absent)."""
-    wh = Warehouse(spark, root or fresh_folder(spark, "warehouse"))
-    for name in TABLES:
-        wh.create_empty(name)
-    given = {}
-    for name in TABLES:
-        try:
-            given[name] = {f.name: f.dataType.simpleString()
-                           for f in spark.read.parquet(TableFolder(spark, folder).path(name)).schema.fields}
-        except Exception:
-            given[name] = {}
-    rows = []
-    for name, schema in TABLES.items():
-        for pos, f in enumerate(schema.fields):
-            rows.append((name, pos + 1, f.name, f.dataType.simpleString(),
-                         f.name in REQUIRED.get(name, ()) or f.name in ("id", "rowBatchId", "rowCreated"),
-                         f.name in UNIQUE.get(name, ()), WIDTHS.get(name, {}).get(f.name),
-                         given[name].get(f.name), wh.table(name).count()))
-    return spark.createDataFrame(rows, "table string, position int, column string, data_type string, "
-                                       "not_null boolean, unique_key boolean, width int, given_type string, "
-                                       "n_rows bigint")

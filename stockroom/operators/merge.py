@@ -1,8 +1,8 @@
 """Merges into published tables: Type 1 upsert for dimensions, insert-only for facts.
 
-Merge keys compare exactly (case and spaces matter).  A table holds one NULL key at
-most.  A fact with a NULL key is known if the published one came with the same batch;
-otherwise a second NULL key fails.
+Rows from several load batches are merged at once.  Their column ``_at`` is the place of
+their batch in the order of loading, counted from 1, and 0 stands for what was there before.
+Merge keys compare exactly (case and spaces matter).  A table holds one NULL key at most.
 """
 
 from __future__ import annotations
@@ -10,59 +10,56 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .constraints import ConstraintViolation
-from .keys import assign_surrogate_keys, max_id
 
+def latest_by_key(source: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """One row per key: the attributes and batch of its last row, and in ``since`` and
+    ``firstBatchId`` the place and batch of its first."""
+    return source.groupBy("rowKey").agg(
+        F.max_by(F.struct(*attributes, "rowBatchId"), "_at").alias("_last"),
+        F.min(F.struct("_at", "rowBatchId")).alias("_first"),
+    ).select("rowKey", "_last.*", F.col("_first._at").alias("since"), F.col("_first.rowBatchId").alias("firstBatchId"))
 
-def upsert_type1(target: DataFrame, source: DataFrame, attributes: Sequence[str], batch_id: int,
-                 now: dt.datetime, key: str = "rowKey") -> DataFrame:
-    """The target after a Type 1 upsert of ``source`` (one row per key).
 
-    Matched rows take the source attributes, ``rowBatchId`` and ``rowModified``
-    and keep ``id`` and ``rowCreated``; unmatched source rows are inserted with new
-    ids above every existing id.  Nothing is deleted.
+def upsert_type1(held: DataFrame, latest: DataFrame, inserted: DataFrame, attributes: Sequence[str], now: dt.datetime) -> DataFrame:
+    """``held`` after a Type 1 upsert of ``latest`` (one row per key), of which ``inserted`` are
+    the new keys with their ids.
+
+    Known keys take the new attributes, ``rowBatchId`` and ``rowModified``, and keep ``id`` and
+    ``rowCreated``.  Nothing is deleted.
     """
-    if (source.where(F.col(key).isNull()).limit(1).count() > 0
-            and target.where(F.col(key).isNull()).limit(1).count() > 0):
-        raise ConstraintViolation(f"a NULL {key} is already published; a second one breaks the unique key")
     stamp = F.lit(now).cast("timestamp")
-    src = source.select(F.col(key).alias("_src_key"), *[F.col(a).alias(f"_src_{a}") for a in attributes])
-    joined = target.join(src, F.col(key) == F.col("_src_key"), "left")
-    hit = F.col("_src_key").isNotNull()
-    updated = joined.select(
-        *[F.when(hit, F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) if c in attributes
-          else F.when(hit, F.lit(int(batch_id))).otherwise(F.col(c)).alias(c) if c == "rowBatchId"
-          else F.when(hit, stamp).otherwise(F.col(c)).alias(c) if c == "rowModified"
-          else F.col(c)
-          for c in target.columns])
-    new = source.join(target.select(key), key, "left_anti")
-    inserted = (assign_surrogate_keys(new.select(key, *attributes), [key], max_id(target))
-                .withColumns({"rowBatchId": F.lit(int(batch_id)), "rowCreated": stamp, "rowModified": stamp}))
-    return updated.unionByName(inserted.select(*target.columns))
+    taken = (*attributes, "rowBatchId")
+    source = latest.select(F.col("rowKey").alias("_key"), F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in taken])
+    joined = held.join(source, F.col("rowKey").eqNullSafe(F.col("_key")), "left")
+    updated = joined.withColumns({c: F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)) for c in taken}
+                                 | {"rowModified": F.when(F.col("_hit"), stamp).otherwise(F.col("rowModified"))})
+    return updated.select(*held.columns).unionByName(
+        inserted.withColumns({"rowCreated": stamp, "rowModified": stamp}).select(*held.columns))
 
 
-def known_keys(history: DataFrame, source: DataFrame, key: str = "rowKey") -> DataFrame:
-    """The keys of ``source`` already present in ``history``.
+def insert_new(history: DataFrame, source: DataFrame) -> DataFrame:
+    """The first row of each key in ``source`` whose key is not yet in ``history``.
 
-    Only the key column of the history is scanned.  Where ``source`` is persisted, Spark
-    knows its size and broadcasts small batches, so the history isn't shuffled.
+    A known key is ignored even if its values differ.  A row without a key is known if the
+    same batch has already brought one.
     """
-    return history.select(key).join(source.select(key), key, "left_semi")
+    first = source.withColumn("_nth", F.row_number().over(Window.partitionBy("rowKey").orderBy("_at"))).where("_nth = 1").drop("_nth")
+    keyed = first.where(F.col("rowKey").isNotNull()).join(history.select("rowKey"), "rowKey", "left_anti")
+    keyless = first.where(F.col("rowKey").isNull()).join(
+        history.where(F.col("rowKey").isNull()).select("rowBatchId"), "rowBatchId", "left_anti")
+    return keyed.unionByName(keyless)
 
 
-def insert_new(history: DataFrame, source: DataFrame, batch_id: int, key: str = "rowKey") -> DataFrame:
-    """Rows of ``source``, a part of load batch ``batch_id``, whose key is not yet in ``history``.
+def second_missing_keys(held: DataFrame, source: DataFrame) -> DataFrame:
+    """(_at, owner) of the rows without a key in ``source`` that come after one of another batch.
 
-    A known key is ignored even if its values differ.
+    ``held`` has the batch of the published row without a key, if there is one.  A batch has
+    one such row at most, so there are few.
     """
-    missing = F.col(key).isNull()
-    if not source.where(missing).isEmpty():
-        owner = history.where(missing).select("rowBatchId").first()
-        if owner is not None and owner[0] != batch_id:
-            raise ConstraintViolation(f"batch {batch_id}: a NULL {key} is already published by batch {owner[0]}")
-        if owner is not None:
-            source = source.where(~missing)
-    return source.join(known_keys(history, source, key), key, "left_anti")
+    every = held.toDF("rowBatchId").select(F.lit(0).alias("_at"), "rowBatchId").unionByName(
+        source.where(F.col("rowKey").isNull()).select("_at", "rowBatchId"))
+    return (every.withColumn("owner", F.first("rowBatchId").over(Window.orderBy("_at")))
+            .where(~F.col("rowBatchId").eqNullSafe(F.col("owner"))).select("_at", "owner"))

@@ -1,4 +1,4 @@
-"""Reading staged batches: one batch at a time, whole repeated rows once.
+"""Reading staged batches, whole repeated rows once.
 
 Re-delivered files repeat whole staging rows under the same id, so a batch is
 reduced to one row per id.  Two *different* rows sharing a business key within a
@@ -7,20 +7,22 @@ batch make the batch unpublishable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .constraints import ConstraintViolation
-
 
-def scan_batch(staging: DataFrame, batch_id: int) -> DataFrame:
-    """Rows of one load batch; the filter reaches the Parquet scan."""
-    return staging.where(F.col("rowBatchId") == F.lit(int(batch_id)))
+def distinct_staged(staging: DataFrame) -> DataFrame:
+    """One row per staged id (rows equal in id are whole copies)."""
+    return staging.distinct()
 
 
-def distinct_staged(staging: DataFrame) -> DataFrame:
-    """One row per staged id (rows equal in id are copies)."""
-    return staging.dropDuplicates(["id"])
+def batches_in_order(staging: DataFrame, batches: Sequence[int]) -> DataFrame:
+    """The distinct rows of some load batches, with ``_at``, the place of their batch in
+    ``batches``, counted from 1.  The filter on the batch reaches the scan."""
+    place = F.array_position(F.array(*map(F.lit, batches)).cast("array<int>"), F.col("rowBatchId"))
+    return distinct_staged(staging.where(F.col("rowBatchId").isin(list(batches)))).withColumn("_at", place.cast("int"))
 
 
 def conflicting_keys(staged: DataFrame) -> DataFrame:
@@ -29,14 +31,6 @@ def conflicting_keys(staged: DataFrame) -> DataFrame:
             .where(F.col("n_ids") > 1))
 
 
-def check_batch_keys(staged: DataFrame, table: str) -> None:
-    """Raise if two different staged rows of one batch share a rowKey."""
-    bad = conflicting_keys(staged).limit(1).collect()
-    if bad:
-        raise ConstraintViolation(
-            f"{table}: batch {bad[0]['rowBatchId']} holds rowKey {bad[0]['rowKey']!r} on {bad[0]['n_ids']} rows")
-
-
 def staged_batch_ids(staging: DataFrame) -> list[int]:
     """The load batches present in a staging table, ascending (one row per batch)."""
     return [r[0] for r in staging.select("rowBatchId").distinct().orderBy("rowBatchId").collect()

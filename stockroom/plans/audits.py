@@ -234,13 +234,12 @@ def validate_staged_batches(staging: dict[str, DataFrame]) -> DataFrame:
     return out.select("table", "id", "rowBatchId", "column", "rule")
 
 
-def quarantine(staging: DataFrame, table: str, violations_found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a staging table into rows fit to publish and rows held back for a violation.
+def held_back(staging: DataFrame, table: str, found: DataFrame) -> DataFrame:
+    """The rows of a staging table with a violation among ``found``.
 
-    Repeated copies alone do not quarantine a row; publishing reads each id once."""
-    held = (violations_found.where((F.col("table") == table) & (F.col("rule") != "repeated row"))
-            .select("id").distinct())
-    return staging.join(held, "id", "left_anti"), staging.join(held, "id", "left_semi")
+    Repeated copies alone do not hold a row back; publishing reads each id once."""
+    held = found.where((F.col("table") == table) & (F.col("rule") != "repeated row")).select("id").distinct()
+    return staging.join(held, "id", "left_semi")
 
 
 # ------------------------------------------------------------------- history

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import utf16_length
-from ..operators.keys import assign_surrogate_keys, max_id
+from ..operators.keys import assign_surrogate_keys
 from ..schemas import TABLES, WIDTHS
 from ..sources.warehouse import Warehouse
 
@@ -51,8 +51,13 @@ def type_errors(lines: DataFrame, staging: str) -> DataFrame:
 
 
 def stage(wh: Warehouse, lines: DataFrame, staging: str, now: dt.datetime) -> DataFrame:
-    """Stage delivered ``lines``; those staged, typed, with their line_id."""
+    """Stage delivered ``lines``; those staged, typed, with their line_id.
+
+    Lines that an earlier run staged or refused are passed over."""
     key, columns = ["rowBatchId", "rowKey"], _columns(staging)
+    for done in (f"{staging}_taken", f"{staging}_refused"):
+        if wh.has(done):
+            lines = lines.join(wh.table(done).select("line_id"), "line_id", "left_anti")
     held = wh.table(staging)
     same = lambda a, b: reduce(Column.__and__, (F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in key))
     fits = reduce(Column.__and__, (value_fits(staging, c) for c in columns))
@@ -63,9 +68,11 @@ def stage(wh: Warehouse, lines: DataFrame, staging: str, now: dt.datetime) -> Da
     typed = new.join(first, "line_id", "left_semi").select("line_id", "rowBatchId", *(
         (F.col(c) if TABLES[staging][c].dataType.simpleString() == "string" else F.trim(c).cast(TABLES[staging][c].dataType)).alias(c)
         for c in columns))
-    staged = assign_surrogate_keys(typed, ["line_id"], max_id(held)).withColumn("rowCreated", F.lit(now).cast("timestamp"))
+    staged = assign_surrogate_keys(typed, ["line_id"], wh.largest_id(staging)).withColumn("rowCreated", F.lit(now).cast("timestamp"))
     refused = lines.join(staged.select("line_id"), "line_id", "left_anti").withColumn(
         "reason", F.when(~fits, "a value does not fit its column").otherwise("the batch already has this key"))
-    wh.append(f"{staging}_refused", refused)
+    refused, taken = refused.checkpoint(), staged.select("line_id", *columns, "rowBatchId").checkpoint()
     wh.append(staging, staged)
-    return staged.select("line_id", *columns, "rowBatchId")
+    wh.append(f"{staging}_refused", refused)
+    wh.append(f"{staging}_taken", taken.select("line_id"))
+    return taken

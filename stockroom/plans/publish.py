@@ -1,42 +1,55 @@
 """Publishing staged batches into the warehouse.
 
-Each publish reads one load batch from staging, checks it, logs rule violations,
-and merges it: a Type 1 upsert for the two dimensions, an insert of new business
-keys for the two facts.  The order of writes makes a stopped publish safe to
-rerun: validate first, append error rows (deduplicated on the staged row, column
-and batch), then write the target.  Fact inserts skip keys already published, so
-a rerun inserts nothing twice.
-
-Dimensions and facts are written through :class:`~stockroom.sources.warehouse.Warehouse`,
-which only exposes a version once it is fully written.
+A publish takes any number of load batches and leaves the warehouse as if they had been
+published one after another: products, stores, sales and stock of the first, then of the
+second, and so on.  It does so in one pass, so the number of Spark jobs does not depend on
+the number of batches:
+
+* each row knows the place of its batch in the order of loading;
+* a dimension takes the last row of each key, and remembers the place at which a key came;
+* a fact resolves only to keys that were there at its place;
+* of the lines with one key, the first that may be inserted is.
+
+A batch that breaks a constraint stops the run: those before it are published, it and those
+after it are not.  Everything is checked and numbered before the first write, and each write
+can be repeated: the error log takes each entry once, upserts give the same rows, and known
+facts are skipped.  So a stopped publish can simply be run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import utf16_length
 from ..operators.constraints import ConstraintViolation
-from ..operators.keys import assign_surrogate_keys, max_id
-from ..operators.lookup import resolve_inventory, resolve_sales
-from ..operators.merge import insert_new, upsert_type1
-from ..operators.quality import (any_broken, inventory_rules, product_rules, repair_amounts, repair_text,
+from ..operators.keys import assign_surrogate_keys
+from ..operators.lookup import lookup_date_key, lookup_key_in_time
+from ..operators.merge import insert_new, latest_by_key, second_missing_keys, upsert_type1
+from ..operators.quality import (Rule, any_broken, inventory_rules, product_rules, repair_amounts, repair_text,
                                  sales_rules, store_rules, violations)
-from ..operators.staging import check_batch_keys, distinct_staged, scan_batch
-from ..schemas import ERRORS, REF_TABLE, WIDTHS, Mode, ModeFlags, literal_product_schema
-from ..sources.warehouse import Warehouse
+from ..operators.staging import batches_in_order
+from ..schemas import ERRORS, REF_TABLE, STAGING_TABLES, WIDTHS, Mode, ModeFlags
+from ..sources.warehouse import Warehouse, key_part
 
 ERROR_KEY = ("refTable", "refColumn", "refId", "refRowBatchId")
 
+#: The published table of each staging table, and the columns that a row brings to it.
+DIMENSIONS = {"product_stg": "product_dim", "store_stg": "store_dim"}
+ATTRIBUTES = {"product_stg": ("name", "category", "cost", "price"), "store_stg": ("name", "city", "location")}
+FACTS = {"sales_stg": "sales_fact", "inventory_stg": "inventory_fact"}
+MEASURES = {"sales_stg": ("receipt", "unitsSold"), "inventory_stg": ("inStock",)}
+
 
 @dataclass
 class PublishResult:
-    """What a publish wrote: the target rows (the dimension after the publish, or the
-    inserted facts) and the error rows it appended."""
+    """What a publish wrote: the last table it worked on (a dimension as it is now, or the
+    inserted facts) and the error rows it logged."""
 
     table: DataFrame
     errors: DataFrame
@@ -46,180 +59,190 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def staged_batch(wh: Warehouse, staging: str, batch_id: int) -> DataFrame:
-    """One batch of a staging table, one row per id; fails on a key shared by two rows."""
-    batch = distinct_staged(scan_batch(wh.table(staging), batch_id))
-    check_batch_keys(batch, staging)
-    return batch
-
-
 # -------------------------------------------------------------------- error log
-def new_error_rows(log: DataFrame, errors: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Error rows not yet in ``log`` for the same (refTable, refColumn, refId, refRowBatchId)."""
-    if not dedupe:
-        return errors
-    return errors.dropDuplicates(list(ERROR_KEY)).join(log.select(*ERROR_KEY), list(ERROR_KEY), "left_anti")
+def append_errors(wh: Warehouse, errors: DataFrame, batches: Sequence[int], dedupe: bool = True) -> DataFrame:
+    """Append error rows of some load batches to the log with new ids above every existing id; the rows added.
 
+    Rows already logged are never rewritten; with ``dedupe`` an entry already logged for the
+    same staged row, column and batch is not logged again.  Only the log of the batches at
+    hand is read.
+    """
+    wh.own("errors")
+    log = wh.table("errors").where(F.col("refRowBatchId").isin(batches))
+    if dedupe:
+        errors = errors.dropDuplicates(list(ERROR_KEY)).join(log.select(*ERROR_KEY), list(ERROR_KEY), "left_anti")
+    last = wh.largest_id("errors")
+    wh.append("errors", assign_surrogate_keys(errors, start=last))
+    return wh.table("errors").where(F.col("refRowBatchId").isin(batches) & (F.col("id") > last))
 
-def append_errors(wh: Warehouse, errors: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Append error rows to the log with new ids above every existing id.
 
-    Rows already logged are never rewritten; with ``dedupe`` an entry already logged
-    for the same staged row, column and batch is not logged again.
-    """
-    log = wh.table("errors")
-    batches = [r[0] for r in errors.select("refRowBatchId").distinct().collect()]
-    new = new_error_rows(log.where(F.col("refRowBatchId").isin(batches)), errors, dedupe)
-    numbered = assign_surrogate_keys(new, ["refTable", "refRowBatchId", "refId", "refColumn", "error"], max_id(log))
-    commit = wh.append("errors", numbered.select(*ERRORS.fieldNames()))
-    return wh.version_rows("errors", commit.version)
+def _rules(staging: str, flags: ModeFlags) -> list[Rule]:
+    """The rules whose violations a publish logs."""
+    if staging == "sales_stg":
+        return sales_rules(full=flags.log_unresolved)
+    if staging == "inventory_stg":
+        return inventory_rules() if flags.log_unresolved else []
+    rules = product_rules if staging == "product_stg" else store_rules
+    return rules(flags.check_text_width) if flags.rules_before_repair else []
 
 
 # ------------------------------------------------------------------- dimensions
-def _over_width(table: str, columns: tuple[str, ...]):
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | F.coalesce(utf16_length(c) > WIDTHS[table][c], F.lit(False))
-    return cond
+def _over_width(staging: str) -> Column:
+    return any_broken([Rule(c, utf16_length(c) > w, "") for c, w in WIDTHS[staging].items() if c != "rowKey"])
 
 
-def publish_products(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTED,
-                     now: dt.datetime | None = None) -> PublishResult:
-    """Check, repair, log and upsert one staged product batch."""
-    flags = ModeFlags.of(mode)
-    now = now or utc_now()
-    batch = staged_batch(wh, "product_stg", batch_id).cache()
-    errors = (violations(batch, product_rules(flags.check_text_width), REF_TABLE["product_stg"])
-              if flags.rules_before_repair else None)
-    mergeable = batch.where(~_over_width("product_stg", ("name", "category"))) if flags.check_text_width else batch
-    source = repair_text(repair_amounts(mergeable), ("name", "category"))
-    target = wh.table("product_dim")
-    schema = None
-    if flags.whole_money:
-        source = source.withColumns({c: F.col(c).cast("decimal(18,0)") for c in ("cost", "price")})
-        target = target.withColumns({c: F.col(c).cast("decimal(18,0)") for c in ("cost", "price")})
-        schema = literal_product_schema()
-    merged = upsert_type1(target, source.select("rowKey", "name", "category", "cost", "price"),
-                          ["name", "category", "cost", "price"], batch_id, now)
-    logged = append_errors(wh, errors, flags.dedupe_error_log) if errors is not None else None
-    commit = wh.replace("product_dim", merged, schema)
-    batch.unpersist()
-    return PublishResult(wh.version_rows("product_dim", commit.version),
-                         logged if logged is not None else _no_errors(wh))
-
-
-def publish_stores(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTED,
-                   now: dt.datetime | None = None) -> PublishResult:
-    """Check, repair, log and upsert one staged store batch."""
-    flags = ModeFlags.of(mode)
-    now = now or utc_now()
-    batch = staged_batch(wh, "store_stg", batch_id).cache()
-    errors = (violations(batch, store_rules(flags.check_text_width), REF_TABLE["store_stg"])
-              if flags.rules_before_repair else None)
-    cols = ("name", "city", "location")
-    mergeable = batch.where(~_over_width("store_stg", cols)) if flags.check_text_width else batch
-    source = repair_text(mergeable, cols)
-    if flags.stores_from_location:
-        source = source.withColumns({"name": F.col("location"), "city": F.col("location")})
-    merged = upsert_type1(wh.table("store_dim"), source.select("rowKey", *cols), list(cols), batch_id, now)
-    logged = append_errors(wh, errors, flags.dedupe_error_log) if errors is not None else None
-    commit = wh.replace("store_dim", merged)
-    batch.unpersist()
-    return PublishResult(wh.version_rows("store_dim", commit.version),
-                         logged if logged is not None else _no_errors(wh))
-
-
-def _no_errors(wh: Warehouse) -> DataFrame:
-    return wh.spark.createDataFrame([], ERRORS)
+def dimension_source(staging: str, rows: DataFrame, flags: ModeFlags) -> DataFrame:
+    """Staged dimension rows, repaired, without those that do not fit."""
+    fitting = rows.where(~_over_width(staging)) if flags.check_text_width else rows
+    if staging == "product_stg":
+        source = repair_text(repair_amounts(fitting), ("name", "category"))
+        return source.withColumns({c: F.col(c).cast("decimal(18,0)") for c in ("cost", "price")}) if flags.whole_money else source
+    source = repair_text(fitting, ATTRIBUTES[staging])
+    return source.withColumns({c: F.col("location") for c in ("name", "city")}) if flags.stores_from_location else source
 
 
 # ------------------------------------------------------------------------ facts
-def resolved_sales_batch(wh: Warehouse, batch_id: int, staged: DataFrame | None = None) -> DataFrame:
-    """A staged sales batch (read from staging, or given as ``staged``) resolved
-    against the current dimensions and calendar."""
-    if staged is None:
-        batch = staged_batch(wh, "sales_stg", batch_id)
-    else:
-        batch = distinct_staged(scan_batch(staged, batch_id))
-        check_batch_keys(batch, "sales_stg")
-    return resolve_sales(batch, wh.table("store_dim"), wh.table("product_dim"), wh.table("calendar_days"))
-
-
-def insertable_sales(resolved: DataFrame, mode: Mode | str = Mode.CORRECTED) -> DataFrame:
-    """Resolved lines a publish may insert, before the known-key test."""
-    flags = ModeFlags.of(mode)
-    ok = F.col("store_id").isNotNull() & F.col("product_id").isNotNull() & F.col("datekey").isNotNull()
-    if flags.reject_and_log_nulls:
-        ok = ok & ~any_broken(sales_rules(full=True))
-    return resolved.where(ok)
-
-
-def publish_sales(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTED,
-                  now: dt.datetime | None = None, staged: DataFrame | None = None) -> PublishResult:
-    """Resolve, log and insert the new lines of one staged sales batch.
-
-    ``staged`` supplies the batch's landed rows directly (as a stream does);
-    otherwise they are read from the warehouse's staging table."""
-    flags = ModeFlags.of(mode)
-    now = now or utc_now()
-    resolved = resolved_sales_batch(wh, batch_id, staged).persist()
-    resolved.count()
-    errors = violations(resolved, sales_rules(full=flags.log_unresolved), REF_TABLE["sales_stg"])
-    facts = wh.table("sales_fact")
-    new = insert_new(facts, insertable_sales(resolved, mode), int(batch_id)).persist()
-    logged = append_errors(wh, errors, flags.dedupe_error_log)
-    if not flags.reject_and_log_nulls:
-        bad = new.where(F.col("unitsSold").isNull() | F.col("receipt").isNull()).limit(1).count()
-        if bad:
-            raise ConstraintViolation(f"sales batch {batch_id}: a new line has NULL unitsSold or receipt")
-    rows = new.select("rowKey", F.col("datekey").alias("idCalender"), "receipt",
-                      F.col("store_id").alias("idStore"), F.col("product_id").alias("idProduct"), "unitsSold",
-                      F.lit(int(batch_id)).alias("rowBatchId"), F.lit(now).cast("timestamp").alias("rowCreated"))
-    numbered = assign_surrogate_keys(rows, ["rowKey"], max_id(facts))
-    commit = wh.append("sales_fact", numbered)
-    new.unpersist()
-    resolved.unpersist()
-    return PublishResult(wh.version_rows("sales_fact", commit.version), logged)
-
-
-def publish_inventory(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTED,
-                      now: dt.datetime | None = None) -> PublishResult:
-    """Resolve, log and insert the new records of one staged stock batch."""
-    flags = ModeFlags.of(mode)
-    now = now or utc_now()
-    batch = staged_batch(wh, "inventory_stg", batch_id)
-    resolved = resolve_inventory(batch, wh.table("store_dim"), wh.table("product_dim")).persist()
-    resolved.count()
+def insertable(staging: str, flags: ModeFlags) -> Column:
+    """Whether a resolved line may be inserted if its key is new."""
     ok = F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
+    if staging == "sales_stg":
+        ok = ok & F.col("datekey").isNotNull()
     if flags.reject_and_log_nulls:
-        ok = ok & F.col("inStock").isNotNull()
-    facts = wh.table("inventory_fact")
-    new = insert_new(facts, resolved.where(ok), int(batch_id)).persist()
-    if flags.log_unresolved:
-        logged = append_errors(wh, violations(resolved, inventory_rules(), REF_TABLE["inventory_stg"]),
-                               flags.dedupe_error_log)
-    else:
-        logged = _no_errors(wh)
-        if new.where(F.col("inStock").isNull()).limit(1).count():
-            raise ConstraintViolation(f"stock batch {batch_id}: a new record has NULL inStock")
-    rows = new.select("rowKey", F.col("store_id").alias("idStore"), F.col("product_id").alias("idProduct"),
-                      "inStock", F.lit(int(batch_id)).alias("rowBatchId"),
-                      F.lit(now).cast("timestamp").alias("rowCreated"))
-    numbered = assign_surrogate_keys(rows, ["rowKey"], max_id(facts))
-    commit = wh.append("inventory_fact", numbered)
-    new.unpersist()
-    resolved.unpersist()
-    return PublishResult(wh.version_rows("inventory_fact", commit.version), logged)
-
-
-def purge(wh: Warehouse, staging: str, batch_id: int) -> None:
-    """Remove one load batch from a staging table, published or not."""
-    wh.drop_batch(staging, batch_id)
-
-
-PUBLISHERS = {
-    "product_stg": publish_products,
-    "store_stg": publish_stores,
-    "sales_stg": publish_sales,
-    "inventory_stg": publish_inventory,
-}
+        ok = ok & ~any_broken(sales_rules() if staging == "sales_stg" else inventory_rules())
+    return ok
+
+
+def resolved_lines(wh: Warehouse, staging: str, lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Staged lines with the ids of their store and product and, for sales, their datekey."""
+    lines = lookup_key_in_time(lines, stores, "idStore", "store_id", "store")
+    lines = lookup_key_in_time(lines, products, "idProduct", "product_id", "product")
+    return lookup_date_key(lines, wh.table("calendar_days"), fail=False) if staging == "sales_stg" else lines
+
+
+# ---------------------------------------------------------------------- publish
+def publish(wh: Warehouse, batches: Sequence[int], tables: Sequence[str] = STAGING_TABLES, mode: Mode | str = Mode.CORRECTED,
+            now: dt.datetime | None = None, staged: DataFrame | None = None, purge_after: bool = False) -> PublishResult:
+    """Publish load batches from staging ``tables`` as if one after another, in the order given.
+
+    ``staged`` supplies the landed rows of a single table directly, as a stream does.  With
+    ``purge_after``, published batches leave staging.
+    """
+    flags, now = ModeFlags.of(mode), now or utc_now()
+    batches = list(dict.fromkeys(map(int, batches)))
+    for table in [*map((DIMENSIONS | FACTS).get, tables), *(tables if purge_after else ())]:
+        wh.own(table)
+    rows = {t: batches_in_order(staged if staged is not None else publishable(wh, t), batches) for t in tables}
+    problems = [r.groupBy("_at", "rowKey").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
+        "_at", F.concat(F.lit(f"{t} holds rowKey "), F.coalesce("rowKey", F.lit("NULL")), F.lit(" on "), "_n", F.lit(" rows")).alias("problem"))
+        for t, r in rows.items()]
+
+    # Dimensions: the last row of each key, and ids for new keys.  Keys brought by a batch of
+    # this run, in this run or in one that was stopped, are there from that batch on.
+    place = lambda batch: F.coalesce(F.array_position(F.array(*map(F.lit, batches)).cast("array<int>"), batch).cast("int"), F.lit(0))
+    keys, latest, inserted = {}, {}, {}
+    for staging, table in DIMENSIONS.items():
+        held = wh.stored(table)
+        if staging not in tables:
+            keys[table] = held.select("rowKey", "id", F.lit(0).alias("since"))
+            continue
+        source = dimension_source(staging, rows[staging], flags)
+        latest[staging] = latest_by_key(source, ATTRIBUTES[staging])
+        new = latest[staging].join(held.select(F.col("rowKey").alias("_held")), F.col("rowKey").eqNullSafe(F.col("_held")), "left_anti")
+        inserted[staging] = assign_surrogate_keys(new, ["since", "rowKey"], wh.largest_id(table)).withColumn("keyPart", key_part("rowKey"))
+        keys[table] = held.select("rowKey", "id", place(F.col("firstBatchId")).alias("since")).unionByName(
+            inserted[staging].select("rowKey", "id", "since"))
+        problems.append(_missing_keys(held.where(F.col("rowKey").isNull()).select("firstBatchId"), source))
+
+    # Facts: lines resolved at their place, and the first new line of each key.
+    resolved, new_facts = {}, {}
+    for staging in (t for t in tables if t in FACTS):
+        lines = resolved[staging] = resolved_lines(wh, staging, rows[staging], keys["store_dim"], keys["product_dim"]).persist()
+        unclear = [c for c in lines.columns if c.endswith("_problem")]
+        problems.append(lines.select("_at", F.coalesce(*unclear).alias("problem")).where(F.col("problem").isNotNull()))
+        history, candidates = wh.stored(FACTS[staging]), lines.where(insertable(staging, flags))
+        new = new_facts[staging] = insert_new(history, candidates)
+        problems.append(_missing_keys(history.where(F.col("rowKey").isNull()).select("rowBatchId"), candidates))
+        if not flags.reject_and_log_nulls:
+            missing = reduce(Column.__or__, (F.col(c).isNull() for c in MEASURES[staging]))
+            problems.append(new.where(missing).select("_at", F.lit(f"a new line has NULL {' or '.join(MEASURES[staging])}").alias("problem")))
+
+    errors = reduce(DataFrame.unionByName, (violations((rows | resolved)[t], _rules(t, flags), REF_TABLE[t])
+                                            for t in tables if _rules(t, flags)), wh.table("errors").drop("id").limit(0))
+    try:
+        failed = reduce(DataFrame.unionByName, problems).orderBy("_at", "problem").first()
+        if failed is not None:
+            batch = batches[failed["_at"] - 1]
+            publish(wh, batches[:failed["_at"] - 1], tables, mode, now, staged, purge_after)
+            if not flags.reject_and_log_nulls:  # the legacy loader logs a batch before it merges it
+                append_errors(wh, errors.where(F.col("refRowBatchId") == batch), [batch], flags.dedupe_error_log)
+            raise ConstraintViolation(f"batch {batch}: {failed['problem']}")
+        facts = {t: _numbered_facts(wh, t, new, now) for t, new in new_facts.items()}
+        logged = append_errors(wh, errors, batches, flags.dedupe_error_log)
+        for staging in latest:
+            _upsert(wh, staging, latest[staging], inserted[staging], now)
+        for staging, (numbered, _) in facts.items():
+            wh.append(FACTS[staging], numbered)
+    finally:
+        for lines in resolved.values():
+            lines.unpersist()
+    if purge_after:
+        for staging in tables:
+            purge(wh, staging, *batches)
+    last = tables[-1]
+    if last in DIMENSIONS:
+        return PublishResult(wh.table(DIMENSIONS[last]), logged)
+    return PublishResult(wh.stored(FACTS[last]).where(F.col("loadBatchId").isin(batches) & (F.col("id") > facts[last][1])).drop("loadBatchId"), logged)
+
+
+def _missing_keys(held: DataFrame, source: DataFrame) -> DataFrame:
+    owner = F.coalesce(F.concat(F.lit(" by batch "), F.col("owner").cast("string")), F.lit(""))
+    return second_missing_keys(held, source).select("_at", F.concat(F.lit("a NULL rowKey is already published"), owner).alias("problem"))
+
+
+def _numbered_facts(wh: Warehouse, staging: str, new: DataFrame, now: dt.datetime) -> tuple[DataFrame, int]:
+    """New facts as they are stored, and the largest id before them."""
+    last = wh.largest_id(FACTS[staging])
+    date = [F.col("datekey").alias("idCalender")] if staging == "sales_stg" else []
+    rows = new.select("rowKey", *date, F.col("store_id").alias("idStore"), F.col("product_id").alias("idProduct"), *MEASURES[staging],
+                      "rowBatchId", F.col("rowBatchId").alias("loadBatchId"), F.lit(now).cast("timestamp").alias("rowCreated"))
+    return assign_surrogate_keys(rows, start=last), last
+
+
+def _upsert(wh: Warehouse, staging: str, latest: DataFrame, inserted: DataFrame, now: dt.datetime) -> None:
+    """Rewrite those partitions of a dimension that hold keys of ``latest``."""
+    table = DIMENSIONS[staging]
+    touched = [r[0] for r in latest.select(key_part("rowKey")).distinct().collect()]
+    held = wh.stored(table).where(F.col("keyPart").isin(touched))
+    wh.replace_partitions(table, upsert_type1(held, latest, inserted, ATTRIBUTES[staging], now))
+
+
+def publish_products(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTED, now: dt.datetime | None = None) -> PublishResult:
+    """Check, repair, log and upsert one staged product batch."""
+    return publish(wh, [batch_id], ("product_stg",), mode, now)
+
+
+def publish_stores(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTED, now: dt.datetime | None = None) -> PublishResult:
+    """Check, repair, log and upsert one staged store batch."""
+    return publish(wh, [batch_id], ("store_stg",), mode, now)
+
+
+def publish_sales(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTED, now: dt.datetime | None = None) -> PublishResult:
+    """Resolve, log and insert the new lines of one staged sales batch."""
+    return publish(wh, [batch_id], ("sales_stg",), mode, now)
+
+
+def publish_inventory(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORRECTED, now: dt.datetime | None = None) -> PublishResult:
+    """Resolve, log and insert the new records of one staged stock batch."""
+    return publish(wh, [batch_id], ("inventory_stg",), mode, now)
+
+
+# ---------------------------------------------------------------------- staging
+def publishable(wh: Warehouse, staging: str) -> DataFrame:
+    """The rows of a staging table that are not held back."""
+    held = f"quarantine_{staging}"
+    return wh.table(staging).join(wh.table(held).select("id"), "id", "left_anti") if wh.has(held) else wh.table(staging)
+
+
+def purge(wh: Warehouse, staging: str, *batches: int) -> None:
+    """Delete load batches from a staging table, published or not."""
+    wh.drop_partitions(staging, batches)

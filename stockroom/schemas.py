@@ -182,10 +182,3 @@ UNIQUE: dict[str, tuple[str, ...]] = {
     "inventory_fact": ("id", "rowKey"),
     "calendar_days": ("datekey", "date"),
 }
-
-
-def literal_product_schema() -> T.StructType:
-    """The product dimension as literal mode stores it: money in whole units."""
-    fields = [T.StructField(f.name, WHOLE_MONEY if f.name in ("cost", "price") else f.dataType, f.nullable)
-              for f in PRODUCT_DIM.fields]
-    return T.StructType(fields)

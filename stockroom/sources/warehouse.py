@@ -1,195 +1,152 @@
-"""The warehouse's stored tables: Parquet versions under one root, plus a commit log.
-
-Plain Parquet has no MERGE, DELETE or atomic overwrite, so every change is written
-as a new, immutable version directory ``<root>/<table>/v<n>-<tag>`` and becomes visible
-only once an entry for it is in the commit log ``<root>/_commits`` (one small file per
-version, put there whole by a rename):
-
-* ``snapshot`` replaces the table (a dimension after an upsert);
-* ``append`` adds rows (facts, error rows, landed staging batches);
-* ``drop`` hides one load batch (purging staging) without rewriting any file;
-* ``seed`` points at an existing table folder outside the root, read in place, so
-  a large history is never copied.
-
-A job that stops before its commit entry is written leaves an unreferenced version
-directory that readers never see, so readers never see a half-written table and
-a rerun simply writes a new version.  One writer per table is assumed.
+"""The warehouse's stored tables: Parquet tables in a database of their own, kept by Spark.
+
+How a table is laid out decides what a load has to touch:
+
+* staging tables are partitioned by load batch, so purging a batch drops its files;
+* dimensions are partitioned by a hash of their key, so an upsert rewrites only the
+  partitions of its keys, and each key keeps the batch that first brought it;
+* facts are bucketed by key, so new keys are compared with history without moving it, and
+  partitioned by the batch that loaded them (0 for rows from before the warehouse);
+* the error log is partitioned by the batch that its entries are about.
+
+Tables start as those of a given folder, read in place.  The first change to a table copies
+it into the warehouse.  Spark shows a write to readers only once all of its tasks are done.
+One writer per table is assumed.  The database lives in the session's catalog: with a
+metastore it outlives the session.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import uuid
-from dataclasses import asdict, dataclass
+import hashlib
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..schemas import TABLES
-from .tables import table_path
+from .tables import read_table, table_path
+
+#: Partitions of a dimension.
+KEY_PARTS = 32
+
+
+def key_part(key: Column | str) -> Column:
+    """The partition of a dimension that holds ``key``."""
+    return F.pmod(F.hash(key), F.lit(KEY_PARTS))
 
-@dataclass(frozen=True)
-class Commit:
-    table: str
-    version: int
-    kind: str
-    path: str | None
-    batch: int | None
-    committed: str | None = None
 
+#: The column that each table is partitioned by.
+PARTITIONED_BY = {
+    "product_stg": "rowBatchId", "store_stg": "rowBatchId", "sales_stg": "rowBatchId", "inventory_stg": "rowBatchId",
+    "product_dim": "keyPart", "store_dim": "keyPart", "sales_fact": "loadBatchId", "inventory_fact": "loadBatchId",
+    "errors": "refRowBatchId", "sales_summary": "loadBatchId",
+}
+BUCKETED = ("sales_fact", "inventory_fact")
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``schema`` in its order and types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+def _storage_columns(name: str) -> dict[str, Column]:
+    """Columns that a table has only in storage, as they are for rows from a given folder."""
+    if name in BUCKETED:
+        return {"loadBatchId": F.lit(0)}
+    if PARTITIONED_BY.get(name) == "keyPart":
+        return {"firstBatchId": F.lit(None).cast("int"), "keyPart": key_part("rowKey")}
+    return {}
 
 
 class Warehouse:
-    """Versioned Parquet tables under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._log: list[Commit] | None = None
-
-    # ----------------------------------------------------------------- commit log
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.log_path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def commits(self, table: str | None = None) -> list[Commit]:
-        if self._log is None:
-            fs, log = self._fs()
-            entries = []
-            if fs.exists(log):
-                for status in fs.listStatus(log):
-                    name = status.getPath().getName()
-                    if not name.endswith(".json"):
-                        continue
-                    stream = fs.open(status.getPath())
-                    try:
-                        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                    finally:
-                        stream.close()
-                    entries.append(Commit(**json.loads(text)))
-            self._log = sorted(entries, key=lambda c: (c.table, c.version))
-        return [c for c in self._log if table is None or c.table == table]
-
-    def _commit(self, table: str, kind: str, path: str | None, batch: int | None = None) -> Commit:
-        """Record a version.  The entry is written under another name and then renamed, so
-        readers see all of it or nothing.  Renaming never replaces an entry, so two writers
-        cannot both claim one version of a table."""
-        commit = Commit(table, self._next_version(table), kind, path, batch)
-        fs, log = self._fs()
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        entry = hadoop.Path(log, f"{table}.{commit.version:08d}.json")
-        draft = hadoop.Path(log, f"{table}.{uuid.uuid4().hex}.draft")
-        body = json.dumps({**asdict(commit), "committed": dt.datetime.now(dt.timezone.utc).isoformat()})
-        out = fs.create(draft, False)
-        try:
-            out.write(body.encode("utf-8"))
-        finally:
-            out.close()
-        options = self.spark.sparkContext._gateway.new_array(self.spark._jvm.org.apache.hadoop.fs.Options.Rename, 0)
-        hadoop.FileContext.getFileContext(fs.getUri(), self.spark._jsc.hadoopConfiguration()).rename(
-            fs.makeQualified(draft), fs.makeQualified(entry), options)
-        self.commits()
-        assert self._log is not None
-        self._log.append(commit)
-        return commit
-
-    def _next_version(self, table: str) -> int:
-        versions = [c.version for c in self.commits(table)]
-        return max(versions, default=-1) + 1
-
-    def _version_path(self, table: str, version: int) -> str:
-        for c in self.commits(table):
-            if c.version == version and c.path:
-                return c.path
-        return f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"
-
-    # ------------------------------------------------------------------ creation
-    @classmethod
-    def open(cls, spark: SparkSession, root: str, seed_folder: str | None = None,
-             tables: tuple[str, ...] | None = None) -> "Warehouse":
-        """Open the warehouse at ``root``; on first use, point its tables at the
-        table folder ``seed_folder`` (read in place, never copied)."""
-        wh = cls(spark, root)
-        if seed_folder is not None and not wh.commits():
-            for name in tables or tuple(TABLES):
-                wh.seed(name, table_path(seed_folder, name))
-        return wh
-
-    def seed(self, table: str, path: str) -> None:
-        self._commit(table, "seed", path)
-
-    def create_empty(self, table: str) -> None:
-        """Create ``table`` with no rows and its declared schema."""
-        empty = self.spark.createDataFrame([], TABLES[table])
-        self.replace(table, empty)
+    """The tables under ``root``; those not changed yet are read from ``seed_folder``."""
+
+    def __init__(self, spark: SparkSession, root: str, seed_folder: str | None = None, seeded: Sequence[str] = ()):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.seed_folder, self.seeded = seed_folder, tuple(seeded)
+        self.database = "stockroom_" + hashlib.sha256(self.root.encode()).hexdigest()[:16]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
     # ------------------------------------------------------------------- reading
-    def has(self, table: str) -> bool:
-        return bool(self.commits(table))
-
-    def table(self, table: str) -> DataFrame:
-        """The current contents of ``table``."""
-        commits = self.commits(table)
-        schema = TABLES.get(table)
-        if not commits:
-            if schema is None:
-                raise KeyError(f"unknown table {table}")
-            return self.spark.createDataFrame([], schema)
-        base = max((i for i, c in enumerate(commits) if c.kind in ("seed", "snapshot")), default=None)
-        live = commits[base:] if base is not None else commits
-        # Versions with the same batches dropped since are read in one scan.
-        paths: dict[tuple[bool, tuple[int, ...]], list[str]] = {}
-        for i, c in enumerate(live):
-            if c.kind != "drop":
-                dropped = tuple(d.batch for d in live[i + 1:] if d.kind == "drop")
-                paths.setdefault((c.kind == "seed", dropped), []).append(c.path)
-        parts: list[DataFrame] = []
-        for (seeded, dropped), group in paths.items():
-            reader = self.spark.read.schema(schema) if schema and seeded else self.spark.read
-            df = reader.parquet(*group)
-            if dropped:
-                df = df.where(~F.col("rowBatchId").isin(list(dropped)))
-            parts.append(df)
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def version_rows(self, table: str, version: int) -> DataFrame:
-        """The rows written by one version (an append or snapshot)."""
-        return self.spark.read.parquet(self._version_path(table, version))
+    def has(self, name: str) -> bool:
+        """Whether the warehouse has a copy of its own of table ``name``."""
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
+    def stored(self, name: str) -> DataFrame:
+        """Table ``name`` with the columns that only its storage uses."""
+        if self.has(name):
+            return self.spark.table(f"{self.database}.{name}")
+        if name in self.seeded:
+            rows = read_table(self.spark, self.seed_folder, name)
+        elif name in TABLES:
+            rows = self.spark.createDataFrame([], TABLES[name])
+        else:
+            raise KeyError(f"unknown table {name}")
+        return rows.withColumns(_storage_columns(name))
+
+    def table(self, name: str) -> DataFrame:
+        """The current rows of table ``name``."""
+        rows = self.stored(name)
+        return rows.select(*TABLES[name].names) if name in TABLES else rows
+
+    def largest_id(self, name: str) -> int:
+        """The largest id of a table, 0 if it is empty, from the statistics in its files' footers."""
+        path = f"{self.root}/{name}" if self.has(name) else table_path(self.seed_folder, name) if name in self.seeded else None
+        if path is None:
+            return 0
+        # Only Spark's newer Parquet source answers aggregates from footers.
+        footers = self.spark.newSession()
+        footers.conf.set("spark.sql.sources.useV1SourceList", "")
+        footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return footers.read.schema("id bigint").parquet(path).agg(F.max("id")).first()[0] or 0
 
     # ------------------------------------------------------------------- writing
-    def replace(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> Commit:
-        """Write ``df`` as the new contents of ``table``."""
-        return self._write(table, df, "snapshot", schema)
-
-    def append(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> Commit:
-        """Add the rows of ``df`` to ``table``."""
-        return self._write(table, df, "append", schema)
-
-    def drop_batch(self, table: str, batch_id: int) -> Commit:
-        """Hide every row of load batch ``batch_id`` from ``table``."""
-        return self._commit(table, "drop", None, int(batch_id))
-
-    def _write(self, table: str, df: DataFrame, kind: str, schema: T.StructType | None) -> Commit:
-        schema = schema or TABLES.get(table)
-        if schema is not None:
-            df = conform(df, schema)
-        version = self._next_version(table)
-        path = self._version_path(table, version)
-        df.write.mode("errorifexists").parquet(path)
-        return self._commit(table, kind, path)
+    def own(self, name: str) -> None:
+        """Copy a table that is still read from elsewhere into the warehouse."""
+        if not self.has(name):
+            self._create(name, self.stored(name))
+
+    def _create(self, name: str, rows: DataFrame, part: str | None = None) -> None:
+        part = part or PARTITIONED_BY.get(name)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if name in BUCKETED:
+            rows = rows.repartition(buckets, "rowKey")
+        elif part:
+            rows = rows.repartition(part)
+        writer = rows.write.format("parquet")
+        if part:
+            writer = writer.partitionBy(part)
+        if name in BUCKETED:
+            writer = writer.bucketBy(buckets, "rowKey")
+        writer.saveAsTable(f"{self.database}.{name}")
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+
+    def _insert(self, name: str, rows: DataFrame, part: str | None, overwrite: bool = False) -> None:
+        if not self.has(name):
+            if name not in TABLES:
+                return self._create(name, rows, part)
+            self.own(name)
+        part = "rowKey" if name in BUCKETED else part or PARTITIONED_BY.get(name)
+        if part:
+            rows = rows.repartition(part)
+        target = self.spark.table(f"{self.database}.{name}")
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in target.schema]).write.insertInto(
+            f"{self.database}.{name}", overwrite=overwrite)
+        # Streams write through a session of their own.
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+
+    def append(self, name: str, rows: DataFrame, part: str | None = None) -> None:
+        """Add ``rows`` to a table.  One that is new takes their columns and is partitioned by ``part``."""
+        self._insert(name, rows, part)
+
+    def replace_partitions(self, name: str, rows: DataFrame, part: str | None = None) -> None:
+        """Write ``rows`` in place of those partitions of a table that they belong to."""
+        conf, mode = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(mode)
+        conf.set(mode, "dynamic")
+        try:
+            self._insert(name, rows, part, overwrite=True)
+        finally:
+            conf.set(mode, before)
+
+    def drop_partitions(self, name: str, values: Iterable[int]) -> None:
+        """Delete whole partitions of a table with their files; those that it lacks are passed over."""
+        self.own(name)
+        parts = ", ".join(f"PARTITION ({PARTITIONED_BY[name]} = {int(v)})" for v in values)
+        if parts:
+            self.spark.sql(f"ALTER TABLE {self.database}.{name} DROP IF EXISTS {parts}")

@@ -5,18 +5,20 @@ up new files, and its checkpoint (in the shared working folder) records which
 files each micro-batch consumed, so a restart resumes where the last committed
 micro-batch ended.
 
-* :func:`publish_stream` hands each micro-batch to ``foreachBatch``, which
-  publishes the load batches it holds in ascending order.  A load batch may land in
-  several files, days apart: each publish inserts and logs only what is new, so
-  later files add their lines and a replayed micro-batch is harmless.
-* :func:`units_by_store_day_stream` and :func:`error_counts_stream` are stateful
-  aggregations in update mode.  Batches may land in any order, so neither has a
-  watermark.  Their state holds the id of every line seen, to count copies once;
-  on long streams keep it in Spark's RocksDB state store.
+* :func:`publish_stream` hands each micro-batch to ``foreachBatch``, which publishes the
+  load batches it holds in ascending order.  A load batch may land in several files,
+  days apart: each publish inserts and logs only what is new, so later files add their
+  lines and a replayed micro-batch is harmless.
+* :func:`count_stream` keeps running counts.  Load batches may land in any order and
+  lines may come twice, so it stores the lines of each load batch once, and the counts of
+  each load batch beside them.  A micro-batch reads and rewrites only the load batches that
+  it brings lines of.  The stream itself holds no state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,15 +26,14 @@ from pyspark.sql import types as T
 from ..functions.columns import batch_first_day
 from ..jobs import SALES_OUT, open_warehouse
 from ..operators.lookup import resolve_sales
-from ..operators.quality import sales_rules
+from ..operators.quality import sales_rules, violations
+from ..operators.staging import distinct_staged, staged_batch_ids
 from ..plans import publish as pub
-from ..schemas import SALES_STG
+from ..schemas import REF_TABLE, SALES_STG
 from ..session import fresh_folder
 from ..sources.tables import TableFolder, table_path
 from ..sources.warehouse import Warehouse
 
-PROGRESS = T.StructType([T.StructField("rowBatchId", T.IntegerType()), T.StructField("inserted", T.LongType())])
-
 # Lines dated more than this many days before their batch's first day are too late to count.
 LATENESS_DAYS = 56
 
@@ -53,12 +54,11 @@ def staged_stream(spark: SparkSession, path: str, schema: T.StructType = SALES_S
 def publish_stream(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
     """Publish what the stream delivers of each load batch, in ascending order."""
     def publish_micro_batch(df: DataFrame, epoch_id: int) -> None:
-        landed = df.cache()
-        present = sorted(r[0] for r in landed.select("rowBatchId").distinct().collect() if r[0] is not None)
-        for b in present:
-            result = pub.publish_sales(wh, b, staged=landed)
-            n = result.table.count()
-            wh.append("stream_progress", wh.spark.createDataFrame([(b, n)], PROGRESS), schema=PROGRESS)
+        landed = df.persist()
+        batches = staged_batch_ids(landed)
+        inserted = pub.publish(wh, batches, ("sales_stg",), staged=landed).table.groupBy("rowBatchId").count()
+        wh.append("stream_progress", wh.spark.createDataFrame([(b,) for b in batches], "rowBatchId int").join(
+            inserted, "rowBatchId", "left").select("rowBatchId", F.coalesce("count", F.lit(0)).alias("inserted")))
         landed.unpersist()
 
     query = (stream.writeStream.foreachBatch(publish_micro_batch)
@@ -75,60 +75,51 @@ def stream_publish_sales(spark: SparkSession, folder: str, root: str | None = No
     return wh.table("sales_fact").join(batches, "rowBatchId", "left_semi").select(*SALES_OUT)
 
 
-def units_by_store_day_stream(stream: DataFrame) -> DataFrame:
-    """Running units and lines per staged store number and sale date; copies count
-    once, and lines dated over 56 days before their batch's week are dropped."""
+def units_by_store_day(lines: DataFrame) -> DataFrame:
+    """Units and lines per load batch, staged store number and sale date.
+
+    Lines dated over 56 days before their batch's week are left out."""
     on_time = F.col("idCalender") >= F.date_sub(batch_first_day("rowBatchId"), LATENESS_DAYS)
-    lines = stream.dropDuplicates(["id"]).where(
-        F.col("idStore").isNotNull() & F.col("idCalender").isNotNull() & F.col("unitsSold").isNotNull() & on_time)
-    return (lines.groupBy("idStore", "idCalender")
-            .agg(F.sum("unitsSold").alias("total_units"), F.count(F.lit(1)).alias("n_lines")))
+    counted = lines.where(F.col("idStore").isNotNull() & F.col("idCalender").isNotNull() & F.col("unitsSold").isNotNull() & on_time)
+    return counted.groupBy("rowBatchId", "idStore", "idCalender").agg(F.sum("unitsSold").alias("total_units"), F.count(F.lit(1)).alias("n_lines"))
 
 
-def error_counts_stream(stream: DataFrame, stores: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Running counts of sales error rows per batch, column and message."""
-    errors = _violations(resolve_sales(stream.dropDuplicates(["id"]), stores, products, calendar))
-    return errors.groupBy("refRowBatchId", "refColumn", "error").agg(F.count(F.lit(1)).alias("n_errors"))
+def error_counts(lines: DataFrame, stores: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Sales error rows per load batch, column and message."""
+    errors = violations(resolve_sales(lines, stores, products, calendar), sales_rules(), REF_TABLE["sales_stg"])
+    return errors.groupBy(F.col("refRowBatchId").alias("rowBatchId"), "refColumn", "error").agg(F.count(F.lit(1)).alias("n_errors"))
 
 
-def _violations(resolved: DataFrame) -> DataFrame:
-    """Batch, column and message of each sales error row, as the error log holds them."""
-    hits = F.array(*[F.when(r.predicate, F.struct(F.lit(r.column).alias("refColumn"), F.lit(r.message).alias("error")))
-                     for r in sales_rules()])
-    return (resolved.select(F.col("rowBatchId").alias("refRowBatchId"),
-                            F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("_hit"))
-            .select("refRowBatchId", "_hit.refColumn", "_hit.error"))
+def count_stream(wh: Warehouse, stream: DataFrame, table: str, counts: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
+    """Keep ``table`` as the ``counts`` of all lines landed so far, one part for each load batch.
 
+    ``counts`` takes distinct staged lines and returns one row per load batch and group.
+    A replayed micro-batch changes nothing.
+    """
+    lines = f"{table}_lines"
 
-def run_updates(agg: DataFrame, wh: Warehouse, table: str, checkpoint: str) -> None:
-    """Run a streaming aggregation in update mode, appending each micro-batch's
-    updated rows, stamped with the micro-batch id, to ``table``."""
-    def store(df: DataFrame, epoch_id: int) -> None:
-        wh.append(table, df.withColumn("_epoch", F.lit(epoch_id).cast("long")), schema=None)
+    def recount(landed: DataFrame, epoch_id: int) -> None:
+        landed = distinct_staged(landed).persist()
+        batches = staged_batch_ids(landed)
+        known = wh.table(lines).where(F.col("rowBatchId").isin(batches)).select("id") if wh.has(lines) else landed.select("id").limit(0)
+        wh.append(lines, landed.join(known, "id", "left_anti"), part="rowBatchId")
+        wh.replace_partitions(table, counts(wh.table(lines).where(F.col("rowBatchId").isin(batches))), part="rowBatchId")
+        landed.unpersist()
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(store)
+    query = (stream.writeStream.foreachBatch(recount)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def latest_updates(wh: Warehouse, table: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The last value each key was updated to."""
-    if not wh.has(table):
-        return None
-    rows = wh.table(table)
-    latest = F.max_by(F.struct(*values), F.col("_epoch")).alias("_v")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    if not wh.has(table):  # nothing has landed yet
+        recount(wh.spark.createDataFrame([], stream.schema), 0)
 
 
 def streaming_units_by_store_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the staged sales of ``folder`` into running units per store number and sale date."""
     wh = Warehouse(spark, root or fresh_folder(spark, "stream"))
     stream = staged_stream(spark, table_path(folder, "sales_stg"))
-    run_updates(units_by_store_day_stream(stream), wh, "units_by_store_day", f"{wh.root}/_streams/units")
-    latest = latest_updates(wh, "units_by_store_day", ["idStore", "idCalender"], ["total_units", "n_lines"])
-    if latest is None:
-        return spark.createDataFrame([], "idStore int, idCalender date, total_units bigint, n_lines bigint")
-    return latest
+    count_stream(wh, stream, "units_by_store_day", units_by_store_day, f"{wh.root}/_streams/units")
+    return wh.table("units_by_store_day").groupBy("idStore", "idCalender").agg(
+        F.sum("total_units").alias("total_units"), F.sum("n_lines").alias("n_lines"))
 
 
 def streaming_error_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -136,9 +127,6 @@ def streaming_error_counts(spark: SparkSession, folder: str, root: str | None =
     t = TableFolder(spark, folder)
     wh = Warehouse(spark, root or fresh_folder(spark, "stream"))
     stream = staged_stream(spark, table_path(folder, "sales_stg"))
-    agg = error_counts_stream(stream, t["store_dim"], t["product_dim"], t["calendar_days"])
-    run_updates(agg, wh, "error_counts", f"{wh.root}/_streams/errors")
-    latest = latest_updates(wh, "error_counts", ["refRowBatchId", "refColumn", "error"], ["n_errors"])
-    if latest is None:
-        return spark.createDataFrame([], "refRowBatchId int, refColumn string, error string, n_errors bigint")
-    return latest.select("refRowBatchId", "refColumn", "error", F.col("n_errors").cast("bigint"))
+    counts = lambda lines: error_counts(lines, t["store_dim"], t["product_dim"], t["calendar_days"])
+    count_stream(wh, stream, "error_counts", counts, f"{wh.root}/_streams/errors")
+    return wh.table("error_counts").select(F.col("rowBatchId").alias("refRowBatchId"), "refColumn", "error", "n_errors")

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom import jobs
 from stockroom.operators.constraints import ConstraintViolation
@@ -54,11 +55,11 @@ def test_streams_count_batches_in_any_order(spark, scratch):
     calendar = spark.read.parquet(os.path.join(folder, "calendar_days.parquet"))
     for line in lines:
         land(spark, f"{scratch}/landed", [line, line])
-        sales_stream.run_updates(sales_stream.units_by_store_day_stream(stream()), wh, "units", f"{scratch}/units")
-        sales_stream.run_updates(sales_stream.error_counts_stream(stream(), *tables, calendar), wh, "counts", f"{scratch}/counts")
-    units = sales_stream.latest_updates(wh, "units", ["idCalender"], ["n_lines"]).collect()
+        sales_stream.count_stream(wh, stream(), "units", sales_stream.units_by_store_day, f"{scratch}/units")
+        sales_stream.count_stream(wh, stream(), "counts", lambda rows: sales_stream.error_counts(rows, *tables, calendar), f"{scratch}/counts")
+    units = wh.table("units").select("idCalender", "n_lines").collect()
     assert {tuple(r) for r in units} == {(lines[0][2], 1), (lines[1][2], 1)}
-    counts = sales_stream.latest_updates(wh, "counts", ["refRowBatchId", "refColumn"], ["n_errors"]).collect()
+    counts = wh.table("counts").select("rowBatchId", "refColumn", "n_errors").collect()
     assert {(r[0], r[2]) for r in counts} == {(10, 1), (15, 1), (30, 1)}
 
 
@@ -71,16 +72,15 @@ def test_a_line_without_a_key_is_inserted_once(spark, scratch):
         pub.publish_sales(wh, 2)
 
 
-def test_a_half_written_commit_entry_is_never_read(spark, scratch):
+def test_a_stopped_write_is_never_read(spark, scratch):
     wh = opened(spark, scratch)
-    # What is left when a writer stops before its entry has its name.
-    with open(f"{scratch}/wh/_commits/sales_fact.stopped.draft", "w") as entry:
-        entry.write('{"table": "sales_')
-    again = Warehouse(spark, wh.root)
-    pub.publish_sales(again, 1)
-    assert [r[0] for r in published(Warehouse(spark, wh.root))[0]] == ["s1", "s2", "s3"]
-    stale = Warehouse(spark, wh.root)
-    stale.commits()
-    again.append("sales_fact", again.table("sales_fact").limit(0))
-    with pytest.raises(Exception, match="FileAlreadyExists|already exist"):
-        stale.append("sales_fact", stale.table("sales_fact").limit(0))
+    before = sorted(map(tuple, wh.table("product_dim").collect()))
+    broken = wh.stored("product_dim").withColumn("name", F.when(F.col("rowKey") == "3", F.raise_error(F.lit("stopped"))).otherwise("changed"))
+    with pytest.raises(Exception, match="stopped"):
+        wh.replace_partitions("product_dim", broken)
+    assert sorted(map(tuple, wh.table("product_dim").collect())) == before
+    with pytest.raises(Exception, match="stopped"):
+        wh.append("product_dim", broken)
+    assert sorted(map(tuple, wh.table("product_dim").collect())) == before
+    pub.publish_sales(Warehouse(spark, wh.root, wh.seed_folder, wh.seeded), 1)
+    assert [r[0] for r in published(wh)[0]] == ["s1", "s2", "s3"]
