@@ -12,13 +12,14 @@ batch, and a single publish takes the oldest staged batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.staging import staged_batch_ids
-from .plans import audits, deliveries, prices, reports
+from .plans import audits, deliveries, prices, reports, summaries
 from .plans import calendar as cal
 from .plans import publish as pub
 from .plans.reports import Star
@@ -347,6 +348,45 @@ def republish_late_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(wh, "sales_stg", staged_batch_ids(wh.table("sales_stg"))).select(*SALES_OUT)
 
 
+def refresh_sales_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Summarise the published sales, publish all staged sales batches, and add theirs to the summary."""
+    wh = open_warehouse(spark, folder, root)
+    wh.own("sales_fact")
+    summaries.refresh_summary(wh)
+    batches = staged_batch_ids(wh.table("sales_stg"))
+    pub.publish(wh, batches, ("sales_stg",), keyless=False)
+    summaries.refresh_summary(wh, batches)
+    return summaries.sales_summary(wh)
+
+
+def withdraw_sales_batch(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """Publish all staged sales batches, then take one (by default the oldest) back; the lines that are left of them."""
+    wh = open_warehouse(spark, folder)
+    batches = staged_batch_ids(wh.table("sales_stg"))
+    pub.publish(wh, batches, ("sales_stg",), keyless=False)
+    pub.withdraw_sales(wh, batch_id if batch_id is not None else batches[0])
+    return wh.stored("sales_fact").where(F.col("loadBatchId") != 0).select(*SALES_OUT)
+
+
+def extend_calendar(spark: SparkSession, folder: str, first: dt.date = dt.date(2022, 1, 1), last: dt.date = dt.date(2026, 12, 31),
+                    root: str | None = None) -> DataFrame:
+    """Add the days from ``first`` to ``last`` that the stored calendar lacks; the calendar."""
+    wh = open_warehouse(spark, folder, root)
+    days = wh.table("calendar_days")
+    wh.append("calendar_days", cal.build_calendar(spark, first, last).join(days.select("datekey"), "datekey", "left_anti"))
+    return wh.table("calendar_days")
+
+
+def review_error_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all staged products, stores and sales, then the sales once more; for each logged error in a sales line
+    whether it still stands, and whether the line's key has been published since."""
+    wh = open_warehouse(spark, folder)
+    loaded = ("product_stg", "store_stg", "sales_stg")
+    pub.publish(wh, sorted(set().union(*(staged_batch_ids(wh.table(t)) for t in loaded))), loaded, keyless=False)
+    pub.publish(wh, staged_batch_ids(wh.table("sales_stg")), ("sales_stg",), keyless=False)
+    return audits.review_errors(*(wh.table(t) for t in ("errors", "sales_stg", "store_dim", "product_dim", "calendar_days", "sales_fact")))
+
+
 def purge_batch(spark: SparkSession, folder: str, batch_id: int | None = None,
                 staging: str = "sales_stg") -> DataFrame:
     """Purge one batch (by default the oldest) from a staging table; the rows that remain."""
@@ -383,3 +423,14 @@ def stage_deliveries(spark: SparkSession, folder: str, root: str | None = None)
     wh, t, now = open_warehouse(spark, folder, root), TableFolder(spark, folder), pub.utc_now()
     deliveries.stage(wh, t["product_raw"], "product_stg", now)
     return deliveries.stage(wh, t["sales_raw"], "sales_stg", now)
+
+
+def load_deliveries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Take the delivered lines into the warehouse: extend the calendar, stage what fits, hold back what would make a load
+    fail, and publish all that is staged; what became of each delivered sales line."""
+    extend_calendar(spark, folder, root=(root := root or fresh_folder(spark, "warehouse")))
+    stage_deliveries(spark, folder, root)
+    wh = open_warehouse(spark, folder, root)
+    deliveries.hold_back(wh)
+    publish_all(wh)
+    return deliveries.outcomes(wh, TableFolder(spark, folder)["sales_raw"])

@@ -53,6 +53,20 @@ def sales_errors(sales_stg: DataFrame, stores: DataFrame, products: DataFrame, c
     return violations(resolved, sales_rules(), REF_TABLE["sales_stg"])
 
 
+def review_errors(log: DataFrame, sales_stg: DataFrame, stores: DataFrame, products: DataFrame, calendar: DataFrame,
+                  facts: DataFrame) -> DataFrame:
+    """The logged errors in sales lines with their ``status``, 'open' where the staged line still breaks that rule and
+    else 'settled', and whether the line's key is ``in_fact``."""
+    entry = ["refId", "refColumn", "error"]
+    still = sales_errors(sales_stg, stores, products, calendar).select(*entry, F.lit("open").alias("status"))
+    lines = distinct_staged(sales_stg.select(F.col("id").alias("refId"), "rowKey"))
+    logged = log.where(F.col("refTable") == REF_TABLE["sales_stg"]).select(*entry, "refRowBatchId").join(lines, "refId", "left")
+    keys = facts.select("rowKey").join(logged.select("rowKey"), "rowKey", "left_semi").distinct().withColumn("in_fact", F.lit(True))
+    return logged.join(still, entry, "left").join(keys, "rowKey", "left").select(
+        "refColumn", "refId", "refRowBatchId", "error", F.coalesce("status", F.lit("settled")).alias("status"),
+        F.coalesce("in_fact", F.lit(False)).alias("in_fact"))
+
+
 def inventory_errors(inventory_stg: DataFrame, stores: DataFrame, products: DataFrame,
                      batches: Sequence[int] | None = None) -> DataFrame:
     resolved = resolve_inventory(distinct_staged(_only(inventory_stg, batches)), stores, products)
@@ -239,7 +253,7 @@ def held_back(staging: DataFrame, table: str, found: DataFrame) -> DataFrame:
 
     Repeated copies alone do not hold a row back; publishing reads each id once."""
     held = found.where((F.col("table") == table) & (F.col("rule") != "repeated row")).select("id").distinct()
-    return staging.join(held, "id", "left_semi")
+    return staging.join(held, "id", "left_semi").withColumn("reason", F.lit("the row breaks the staging schema"))
 
 
 # ------------------------------------------------------------------- history

@@ -13,10 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import utf16_length
+from ..functions.columns import business_number, utf16_length
 from ..operators.keys import assign_surrogate_keys
-from ..schemas import TABLES, WIDTHS
+from ..operators.staging import distinct_staged
+from ..schemas import REF_TABLE, STAGING_TABLES, TABLES, WIDTHS, Mode, ModeFlags
 from ..sources.warehouse import Warehouse
+from .publish import DIMENSIONS, dimension_source
 
 RANGES = {"int": (-(2**31), 2**31 - 1), "smallint": (-(2**15), 2**15 - 1)}
 BOOKKEEPING = ("id", "rowBatchId", "rowCreated")
@@ -71,8 +73,47 @@ def stage(wh: Warehouse, lines: DataFrame, staging: str, now: dt.datetime) -> Da
     staged = assign_surrogate_keys(typed, ["line_id"], wh.largest_id(staging)).withColumn("rowCreated", F.lit(now).cast("timestamp"))
     refused = lines.join(staged.select("line_id"), "line_id", "left_anti").withColumn(
         "reason", F.when(~fits, "a value does not fit its column").otherwise("the batch already has this key"))
-    refused, taken = refused.checkpoint(), staged.select("line_id", *columns, "rowBatchId").checkpoint()
+    refused, taken = refused.checkpoint(), staged.select("line_id", "id", *columns, "rowBatchId").checkpoint()
     wh.append(staging, staged)
     wh.append(f"{staging}_refused", refused)
-    wh.append(f"{staging}_taken", taken.select("line_id"))
-    return taken
+    wh.append(f"{staging}_taken", taken.select("line_id", "id"))
+    return taken.drop("id")
+
+
+def unpublishable(wh: Warehouse, staging: str) -> DataFrame:
+    """Staged rows on which a load would fail, with the reason.
+
+    These are rows without a key and, for dimensions, new keys that read as the same number as a
+    key from before their batch: sales could then not tell which of them is meant.
+    """
+    staged = distinct_staged(wh.table(staging))
+    keyless = staged.where(F.col("rowKey").isNull()).withColumn("reason", F.lit("the row has no key"))
+    if staging not in DIMENSIONS:
+        return keyless
+    number = business_number("rowKey").alias("number")
+    held = wh.table(DIMENSIONS[staging]).select("rowKey", number, F.lit(None).cast("int").alias("batch"))
+    merged = dimension_source(staging, staged, ModeFlags.of(Mode.CORRECTED)).select("rowKey", number, F.col("rowBatchId").alias("batch"))
+    keys = held.unionByName(merged).where("number IS NOT NULL").groupBy("number", "rowKey").agg(F.min(F.struct("batch")).alias("came"))
+    # A null batch, that of keys already published, comes before all others.
+    first = keys.groupBy("number").agg(F.min("came").alias("first"))
+    later = keys.join(first, "number").where(F.col("came") > F.col("first")).select("rowKey")
+    return keyless.unionByName(staged.join(later, "rowKey", "left_semi").select(*staged.columns).withColumn(
+        "reason", F.lit("another key already reads as this number")))
+
+
+def hold_back(wh: Warehouse) -> None:
+    """Keep staged rows on which a load would fail from being published."""
+    for staging in STAGING_TABLES:
+        rows, held = unpublishable(wh, staging), f"quarantine_{staging}"
+        wh.append(held, rows.join(wh.table(held).select("id"), "id", "left_anti") if wh.has(held) else rows)
+
+
+def outcomes(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """What became of each delivered sales line: 'refused', 'rejected', 'known key' or 'inserted'."""
+    staged = wh.table("sales_stg_taken").join(wh.table("quarantine_sales_stg").select("id"), "id", "left_anti")
+    rejected = wh.table("errors").where(F.col("refTable") == REF_TABLE["sales_stg"]).select(F.col("refId").alias("id")).distinct()
+    inserted = wh.stored("sales_fact").where(F.col("loadBatchId") != 0).select("rowKey", F.col("loadBatchId").alias("rowBatchId"), F.lit(True).alias("_inserted"))
+    judged = staged.join(rejected.withColumn("_rejected", F.lit(True)), "id", "left").select("line_id", "_rejected", F.lit(True).alias("_staged"))
+    return lines.select("line_id", "rowKey", "rowBatchId").join(judged, "line_id", "left").join(inserted, ["rowKey", "rowBatchId"], "left").select(
+        "line_id", "rowKey", "rowBatchId", F.when(F.col("_staged").isNull(), "refused").when(F.col("_rejected"), "rejected")
+        .when(F.col("_inserted"), "inserted").otherwise("known key").alias("outcome"))

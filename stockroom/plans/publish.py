@@ -33,7 +33,7 @@ from ..operators.lookup import lookup_date_key, lookup_key_in_time
 from ..operators.merge import insert_new, latest_by_key, second_missing_keys, upsert_type1
 from ..operators.quality import (Rule, any_broken, inventory_rules, product_rules, repair_amounts, repair_text,
                                  sales_rules, store_rules, violations)
-from ..operators.staging import batches_in_order
+from ..operators.staging import batches_in_order, staged_batch_ids
 from ..schemas import ERRORS, REF_TABLE, STAGING_TABLES, WIDTHS, Mode, ModeFlags
 from ..sources.warehouse import Warehouse, key_part
 
@@ -121,18 +121,21 @@ def resolved_lines(wh: Warehouse, staging: str, lines: DataFrame, stores: DataFr
 
 # ---------------------------------------------------------------------- publish
 def publish(wh: Warehouse, batches: Sequence[int], tables: Sequence[str] = STAGING_TABLES, mode: Mode | str = Mode.CORRECTED,
-            now: dt.datetime | None = None, staged: DataFrame | None = None, purge_after: bool = False) -> PublishResult:
+            now: dt.datetime | None = None, staged: DataFrame | None = None, purge_after: bool = False,
+            keyless: bool = True) -> PublishResult:
     """Publish load batches from staging ``tables`` as if one after another, in the order given.
 
     ``staged`` supplies the landed rows of a single table directly, as a stream does.  With
-    ``purge_after``, published batches leave staging.
+    ``purge_after``, published batches leave staging.  Without ``keyless``, rows that have no
+    rowKey are judged and their errors logged, but they are not published.
     """
     flags, now = ModeFlags.of(mode), now or utc_now()
     batches = list(dict.fromkeys(map(int, batches)))
     for table in [*map((DIMENSIONS | FACTS).get, tables), *(tables if purge_after else ())]:
         wh.own(table)
     rows = {t: batches_in_order(staged if staged is not None else publishable(wh, t), batches) for t in tables}
-    problems = [r.groupBy("_at", "rowKey").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
+    to_publish = (lambda r: r) if keyless else (lambda r: r.where(F.col("rowKey").isNotNull()))
+    problems = [to_publish(r).groupBy("_at", "rowKey").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
         "_at", F.concat(F.lit(f"{t} holds rowKey "), F.coalesce("rowKey", F.lit("NULL")), F.lit(" on "), "_n", F.lit(" rows")).alias("problem"))
         for t, r in rows.items()]
 
@@ -145,7 +148,7 @@ def publish(wh: Warehouse, batches: Sequence[int], tables: Sequence[str] = STAGI
         if staging not in tables:
             keys[table] = held.select("rowKey", "id", F.lit(0).alias("since"))
             continue
-        source = dimension_source(staging, rows[staging], flags)
+        source = dimension_source(staging, to_publish(rows[staging]), flags)
         latest[staging] = latest_by_key(source, ATTRIBUTES[staging])
         new = latest[staging].join(held.select(F.col("rowKey").alias("_held")), F.col("rowKey").eqNullSafe(F.col("_held")), "left_anti")
         inserted[staging] = assign_surrogate_keys(new, ["since", "rowKey"], wh.largest_id(table)).withColumn("keyPart", key_part("rowKey"))
@@ -159,7 +162,7 @@ def publish(wh: Warehouse, batches: Sequence[int], tables: Sequence[str] = STAGI
         lines = resolved[staging] = resolved_lines(wh, staging, rows[staging], keys["store_dim"], keys["product_dim"]).persist()
         unclear = [c for c in lines.columns if c.endswith("_problem")]
         problems.append(lines.select("_at", F.coalesce(*unclear).alias("problem")).where(F.col("problem").isNotNull()))
-        history, candidates = wh.stored(FACTS[staging]), lines.where(insertable(staging, flags))
+        history, candidates = wh.stored(FACTS[staging]), to_publish(lines).where(insertable(staging, flags))
         new = new_facts[staging] = insert_new(history, candidates)
         problems.append(_missing_keys(history.where(F.col("rowKey").isNull()).select("rowBatchId"), candidates))
         if not flags.reject_and_log_nulls:
@@ -172,7 +175,7 @@ def publish(wh: Warehouse, batches: Sequence[int], tables: Sequence[str] = STAGI
         failed = reduce(DataFrame.unionByName, problems).orderBy("_at", "problem").first()
         if failed is not None:
             batch = batches[failed["_at"] - 1]
-            publish(wh, batches[:failed["_at"] - 1], tables, mode, now, staged, purge_after)
+            publish(wh, batches[:failed["_at"] - 1], tables, mode, now, staged, purge_after, keyless)
             if not flags.reject_and_log_nulls:  # the legacy loader logs a batch before it merges it
                 append_errors(wh, errors.where(F.col("refRowBatchId") == batch), [batch], flags.dedupe_error_log)
             raise ConstraintViolation(f"batch {batch}: {failed['problem']}")
@@ -238,11 +241,43 @@ def publish_inventory(wh: Warehouse, batch_id: int, mode: Mode | str = Mode.CORR
 
 # ---------------------------------------------------------------------- staging
 def publishable(wh: Warehouse, staging: str) -> DataFrame:
-    """The rows of a staging table that are not held back."""
-    held = f"quarantine_{staging}"
-    return wh.table(staging).join(wh.table(held).select("id"), "id", "left_anti") if wh.has(held) else wh.table(staging)
+    """The rows of a staging table that are neither held back nor of a withdrawn batch."""
+    rows, held = wh.table(staging), f"quarantine_{staging}"
+    if wh.has(held):
+        rows = rows.join(wh.table(held).select("id"), "id", "left_anti")
+    if staging == "sales_stg" and wh.has("sales_withdrawn"):
+        rows = rows.where(~F.col("rowBatchId").isin(staged_batch_ids(wh.table("sales_withdrawn"))))
+    return rows
 
 
 def purge(wh: Warehouse, staging: str, *batches: int) -> None:
     """Delete load batches from a staging table, published or not."""
     wh.drop_partitions(staging, batches)
+
+
+def withdraw_sales(wh: Warehouse, batch_id: int) -> None:
+    """Take a published sales batch back, as if it had never been published.
+
+    Its facts and logged errors go.  Lines of later batches that repeat its keys, ignored until
+    now, are published in its place, as far as they are still staged.  Its facts are kept in ``sales_withdrawn``, which keeps the
+    batch from being published again.  A batch that has not been published is left as it is, and a
+    stopped withdrawal can be run again.
+    """
+    facts = wh.stored("sales_fact").where(F.col("loadBatchId") == batch_id)
+    errors = wh.table("errors").where(F.col("refRowBatchId") == batch_id)
+    of_sales = F.col("refTable") == REF_TABLE["sales_stg"]
+    if not (wh.has("sales_withdrawn") and batch_id in staged_batch_ids(wh.table("sales_withdrawn"))):
+        if facts.isEmpty() and errors.where(of_sales).isEmpty():
+            return
+        # A batch that brought errors alone is marked by a row without a key.
+        marked = facts.select("rowKey", "rowBatchId") if not facts.isEmpty() else errors.limit(1).select(
+            F.lit(None).cast("string").alias("rowKey"), F.col("refRowBatchId").alias("rowBatchId"))
+        wh.append("sales_withdrawn", marked, part="rowBatchId")
+    wh.drop_partitions("sales_fact", [batch_id])
+    if errors.where(~of_sales).isEmpty():
+        wh.drop_partitions("errors", [batch_id])
+    else:
+        wh.replace_partitions("errors", errors.where(~of_sales))
+    keys = wh.table("sales_withdrawn").where(F.col("rowBatchId") == batch_id).select("rowKey").distinct()
+    repeated = publishable(wh, "sales_stg").where(F.col("rowBatchId") > batch_id).join(keys, "rowKey", "left_semi")
+    publish(wh, staged_batch_ids(repeated), ("sales_stg",), staged=repeated)
