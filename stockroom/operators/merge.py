@@ -56,10 +56,11 @@ def insert_new(history: DataFrame, source: DataFrame) -> DataFrame:
 def second_missing_keys(held: DataFrame, source: DataFrame) -> DataFrame:
     """(_at, owner) of the rows without a key in ``source`` that come after one of another batch.
 
-    ``held`` has the batch of the published row without a key, if there is one.  A batch has
-    one such row at most, so there are few.
+    ``held`` has the batches of published rows without a key.  Each batch counts once, so there
+    are few rows.
     """
-    every = held.toDF("rowBatchId").select(F.lit(0).alias("_at"), "rowBatchId").unionByName(
+    every = held.toDF("rowBatchId").distinct().select(F.lit(0).alias("_at"), "rowBatchId").unionByName(
         source.where(F.col("rowKey").isNull()).select("_at", "rowBatchId"))
-    return (every.withColumn("owner", F.first("rowBatchId").over(Window.orderBy("_at")))
-            .where(~F.col("rowBatchId").eqNullSafe(F.col("owner"))).select("_at", "owner"))
+    owned = every.withColumns({"owner": F.first("rowBatchId").over(Window.orderBy("_at")),
+                               "_since": F.min("_at").over(Window.partitionBy("rowBatchId"))})
+    return owned.where((F.col("_since") > 0) & ~F.col("rowBatchId").eqNullSafe(F.col("owner"))).select("_at", "owner")

@@ -72,6 +72,12 @@ def test_a_line_without_a_key_is_inserted_once(spark, scratch):
         pub.publish_sales(wh, 2)
 
 
+def test_old_facts_without_keys_do_not_stop_a_load(spark, scratch):
+    old = [(i, None, 20230131, "r", 1, 1, 1, -i, LANDED) for i in (1, 2, 3)]
+    wh = opened(spark, scratch, {"sales_fact": old})
+    assert pub.publish_sales(wh, 1).table.count() == 3
+
+
 def test_a_stopped_write_is_never_read(spark, scratch):
     wh = opened(spark, scratch)
     before = sorted(map(tuple, wh.table("product_dim").collect()))
