@@ -62,8 +62,13 @@ def fit(turns: DataFrame) -> ChatModel:
     for r in counted.collect():
         lines[r["state"], r["feature"]] += r["count"]
     order, start = np.ones((3, 3)), np.ones(3)
-    before = F.lag("role").over(Window.partitionBy("conv_id", F.floor(F.col("turn") / 1000)).orderBy("turn"))
-    for r in named.select("role", before.alias("before")).groupBy("before", "role").count().collect():
+    # The turn before is looked up in blocks of turns, and for the first of a block in the last block.
+    named = named.withColumn("block", F.floor(F.col("turn") / 1000))
+    blocks = named.groupBy("conv_id", "block").agg(F.max_by("role", F.coalesce("turn", F.lit(0))).alias("last")).select(
+        F.col("conv_id").alias("_conv"), F.col("block").alias("_block"), F.lag("last").over(Window.partitionBy("conv_id").orderBy("block")).alias("_last"))
+    before = F.coalesce(F.lag("role").over(Window.partitionBy("conv_id", "block").orderBy("turn")), "_last")
+    placed = named.join(blocks, F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("block").eqNullSafe(F.col("_block")))
+    for r in placed.select("role", before.alias("before")).groupBy("before", "role").count().collect():
         if r["before"] is None:
             start[r["role"]] += r["count"]
         else:
@@ -139,5 +144,17 @@ def parse(transcripts: DataFrame, model: ChatModel) -> DataFrame:
 
 
 def render(turns: str = "turns") -> Column:
-    """The canonical form: each turn as ``<|role|>``, its text and ``<|end|>``, on lines of their own."""
-    return F.array_join(F.transform(turns, lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>"))), "\n")
+    """The canonical form: each turn as ``<|role|>``, its text and ``<|end|>``, on lines of their own.
+
+    ``<|`` inside a text becomes ``<\\|``, so no text can pass for a marker; :func:`read` turns it back.
+    """
+    safe = lambda text: F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
+    return F.array_join(F.transform(turns, lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), safe(t["text"]), F.lit("\n<|end|>"))), "\n")
+
+
+def read(rendered: str) -> Column:
+    """The turns, an array of role and text, of a column in canonical form."""
+    turn = r"(?s)<\|(\w+)\|>\n(.*?)\n<\|end\|>"
+    part = lambda group: F.regexp_extract_all(rendered, F.lit(turn), F.lit(group))
+    return F.zip_with(part(1), part(2), lambda role, text: F.struct(
+        role.alias("role"), F.regexp_replace(text, r"<(\\*)\\\|", "<$1|").alias("text")))
