@@ -139,8 +139,10 @@ class _Reader:
                 yield self._row(head, b"".join(held), False)
                 held, size = [], 0
         if kind == "revisit":
-            yield (self.record, kind, head["warc-refers-to"].strip("<>"), 0, b"", int(http["content-length"]),
-                   head["warc-payload-digest"].removeprefix("sha1:"), True)
+            # Archives of others may leave these out.
+            refers_to, length, digest = head.get("warc-refers-to"), http.get("content-length"), head.get("warc-payload-digest")
+            yield (self.record, kind, refers_to and refers_to.strip("<>"), 0, b"", int(length) if length else None,
+                   digest and digest.removeprefix("sha1:"), True)
         elif kind in ("response", "continuation"):
             yield self._row(head, b"".join(held), last)
 
@@ -150,7 +152,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` cover the payload up to and with the row's
     chunk; on the last row, all of it.  A revisit is one row with the figures of the
-    payload that it refers to.  An empty payload is one empty chunk.
+    payload that it refers to, null where its archive leaves them out.  An empty payload is one empty chunk.
     """
     def parsed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for part in parts for line in part.column(0).to_pylist())
