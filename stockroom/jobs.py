@@ -92,6 +92,10 @@ def top_products_by_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_products_by_turnover(_star(TableFolder(spark, folder)))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sales_cube(_star(TableFolder(spark, folder)))
+
+
 def sales_star(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_star(_star(TableFolder(spark, folder)))
 

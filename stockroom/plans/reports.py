@@ -171,6 +171,34 @@ def top_products_by_turnover(star: Star, top: int = 10) -> DataFrame:
             .select("store_name", "year", "monthNo", F.col("rank").cast("int"), "product_name", "turnover"))
 
 
+PERIODS = {"all": [], "year": ["year"], "month": ["year", "monthNo"]}
+PLACES = {"all": [], "city": ["city"], "store": ["city", "idStore"]}
+GOODS = {"all": [], "category": ["category"]}
+
+
+def sales_cube(star: Star) -> DataFrame:
+    """Units, turnover and costs for every combination of period, place and goods, subtotals included.
+
+    The columns period, place and goods name the level of a row.  They tell subtotals from
+    groups whose year, month, city or category is NULL in the tables.  Lines are summed once
+    by the finest levels, so the subtotals are made from those few sums and not from the lines.
+    """
+    finest = ["year", "monthNo", "city", "idStore", "category"]
+    sums = daily_lines(star).withColumnsRenamed({"cal_year": "year", "cal_monthNo": "monthNo"}).groupBy(*finest).agg(
+        F.sum("units").alias("units"), _money_sum("turnover_part").alias("turnover_part"), _money_sum("costs_part").alias("costs_part"))
+    levels = [[*period, *place, *goods] for period in PERIODS.values() for place in PLACES.values() for goods in GOODS.values()]
+
+    def level(*names: tuple[str, str]) -> Column:
+        """The first of ``names`` (level, column) whose column is grouped by."""
+        return F.coalesce(*(F.when(F.grouping(column) == 0, name) for name, column in names), F.lit("all"))
+
+    return sums.groupingSets(levels, *finest).agg(
+        level(("month", "monthNo"), ("year", "year")).alias("period"),
+        level(("store", "idStore"), ("city", "city")).alias("place"), level(("category", "category")).alias("goods"),
+        F.sum("units").alias("total_units"), _money_sum("turnover_part").alias("turnover"), _money_sum("costs_part").alias("costs"),
+    ).select("period", "place", "goods", *finest, "total_units", "turnover", "costs")
+
+
 def sales_star(star: Star) -> DataFrame:
     """Each sales fact with its store, product and calendar attributes; unmatched facts are left out."""
     facts = star.sales.select("id", "rowKey", "receipt", "unitsSold", "idStore", "idProduct", "idCalender")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -73,12 +74,12 @@ def test_top_products_cover_every_share_of_one_percent(spark, sf001):
     assert all(exact[p] >= 0.009 * n and abs(c - exact[p]) <= 0.001 * n for p, c in got.items())
 
 
-def made_up_sales(spark, scratch, lines, products=((1, "Toys"), (2, "toys"), (3, "Games"))):
-    """A table folder with sales of (date, store, product, units, receipt)."""
+def made_up_sales(spark, scratch, lines, products=((1, "Toys"), (2, "toys"), (3, "Games")), **tables):
+    """A table folder with sales of (date, store, product, units, receipt), and the rows of other tables."""
     sales = [(i, f"k{i}", int(f"{day:%Y%m%d}"), receipt, store, product, units, 1, LANDED)
              for i, (day, store, product, units, receipt) in enumerate(lines)]
     dims = [(i, str(i), f"p{i}", category, Decimal(1), Decimal(2), 1, LANDED, LANDED) for i, category in products]
-    return write_folder(spark, f"{scratch}/tables", {"sales_fact": sales, "product_dim": dims})
+    return write_folder(spark, f"{scratch}/tables", {"sales_fact": sales, "product_dim": dims, **tables})
 
 
 def test_a_spike_among_equal_days_is_an_anomaly(spark, scratch):
@@ -108,3 +109,33 @@ def test_stores_that_differ_in_one_category_are_told_apart(spark, scratch):
     features = analytics.store_features(TableFolder(spark, folder)).collect()
     assert len({tuple(r.categories.toArray()) for r in features}) == 8 and all(r.categories.toArray().sum() == 1 for r in features)
     assert len({r.cluster for r in analytics.store_clusters(spark, folder, k=8).collect()}) == 8
+
+
+def test_transfers_go_unit_by_unit_from_the_largest_surplus_to_the_largest_need(spark, scratch):
+    draw = random.Random(5)
+    pairs = [(store, product) for store in range(1, 13) for product in (1, 2, 3)]
+    sold = {p: draw.choice([-2, 0, 3, 28, 60]) for p in pairs}
+    stock = {p: draw.choice([-5, 0, 1, 10, 40, 90]) for p in pairs}
+    day = dt.date(2023, 1, 2)
+    records = [(i, f"k{i}", s, p, n, 1, LANDED) for i, ((s, p), n) in enumerate(stock.items())]
+    folder = made_up_sales(spark, scratch, [(day, s, p, units, "r") for (s, p), units in sold.items()], inventory_fact=records)
+    expected: Counter = Counter()
+    for product in (1, 2, 3):
+        of = [(s, sold[s, p], stock[s, p]) for s, p in pairs if p == product]
+        needs = sorted((-math.ceil((14 * u - 28 * n) / 28), s) for s, u, n in of if u > 0 and 28 * n < 14 * u)
+        gives = sorted((-(n - max(u, 0)), s) for s, u, n in of if n > max(u, 0))
+        units = zip([s for n, s in gives for _ in range(-n)], [s for n, s in needs for _ in range(-n)])
+        expected.update((product, giver, taker) for giver, taker in units)
+    got = {(r.idProduct, r.from_store, r.to_store): r.units for r in analytics.stock_transfers(spark, folder).collect()}
+    assert got == dict(expected) and len(got) > 5
+
+
+def test_cube_tells_a_missing_category_from_a_subtotal(spark, scratch):
+    lines = [(dt.date(2023, 1, 2), 1, 1, 2, "a"), (dt.date(2023, 2, 1), 1, 2, 3, "b")]
+    folder = made_up_sales(spark, scratch, lines, [(1, "Toys"), (2, None)], store_dim=[(1, "1", "s", "Town", "here", 1, LANDED, LANDED)])
+    rows = jobs.sales_cube(spark, folder).collect()
+    top = {(r.goods, r.category): (r.total_units, r.turnover) for r in rows if (r.period, r.place) == ("all", "all")}
+    assert top == {("all", None): (5, 10), ("category", None): (3, 6), ("category", "Toys"): (2, 4)}
+    assert {sum(r.total_units for r in rows if (r.period, r.place, r.goods) == level)
+            for level in itertools.product(("all", "year", "month"), ("all", "city", "store"), ("all", "category"))} == {5}
+    assert jobs.sales_cube(spark, made_up_sales(spark, f"{scratch}/none", [])).count() == 0
