@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import decontaminate, mixture, near, quality, secrets
-from stockroom.llm.stored import stored
+from stockroom.sources.stored import stored
 from stockroom.sources.tables import read_table
 
 #: Documents less likely good than this go.
