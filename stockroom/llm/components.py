@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .stored import stored
+from ..sources.stored import stored
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -6,81 +6,110 @@ words occur together in some item.  Ten or more are a hit, as is the whole of an
 with fewer words.  Words that no item has end a match, so only stretches of known words
 are streamed at all.
 
-Test items are few next to documents.  They are sent to the tasks in blocks of at most
-``BLOCK_WORDS`` words, one pass for each block, so a large benchmark takes more passes
-and not more memory.
+Test items are few next to documents.  Their automaton is built once, in compact arrays,
+and sent to all tasks, so the documents are read in one pass.  It covers ``BLOCK_BYTES`` of
+item texts at most; a benchmark beyond that takes another pass for each such block, and
+never more memory.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.stored import stored
 from ..sources.tables import read_table
-from .stored import stored
 from .texts import plain_words, utf8
 
 WINDOW = 10
-BLOCK_WORDS = 200_000
+BLOCK_BYTES = 12 << 20
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 FOUND = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
 
 class ItemAutomaton:
-    """A generalised suffix automaton over the words of (item id, text) pairs."""
+    """A generalised suffix automaton over the words of (item id, text) pairs.
+
+    States are places in arrays.  Most have a single move, kept in ``word`` and ``target``;
+    further moves of the others are in ``more``.
+    """
 
     def __init__(self, items: list[tuple[str | None, bytes]], window: int = WINDOW):
         self.window = window
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        self.word, self.target = array("i", [-1]), array("i", [-1])
+        self.more: dict[int, dict[int, int]] = {}
         self.words: dict[bytes, int] = {}
-        texts = [(name, [self.words.setdefault(w, len(self.words)) for w in plain_words(text)]) for name, text in items]
-        for _, text in texts:
+        self.names = [name for name, _ in items]
+        texts = [array("i", [self.words.setdefault(w, len(self.words)) for w in plain_words(text)]) for _, text in items]
+        for text in texts:
             state = 0
             for word in text:
                 state = self._extend(state, word)
-        self.shortest = min((min(window, len(t)) for _, t in texts if t), default=window)
-        #: Items by the state of each of their windows; short items with their length.
-        self.owners: dict[int, set[str]] = {}
-        self.short: dict[int, list[tuple[int, str | None]]] = {}
-        for name, text in texts:
-            for at, state, matched in self._stream(text):
+        self.shortest = min((min(window, len(t)) for t in texts if t), default=window)
+        #: An item for the state of each window, and the others that share it.
+        self.owner = array("i", [-1]) * len(self.link)
+        self.sharers: dict[int, set[int]] = {}
+        #: Items shorter than a window, with their length, by state.
+        self.short: dict[int, list[tuple[int, int]]] = {}
+        for item, text in enumerate(texts):
+            for _, state, matched in self._stream(text):
                 if matched >= window:
-                    self.owners.setdefault(self._cut(state, window), set()).update([name] if name is not None else [])
+                    whole = self._cut(state, window)
+                    if self.owner[whole] < 0:
+                        self.owner[whole] = item
+                    elif self.owner[whole] != item:
+                        self.sharers.setdefault(whole, set()).add(item)
             if 0 < len(text) < window:
-                self.short.setdefault(self._cut(state, len(text)), []).append((len(text), name))
+                self.short.setdefault(self._cut(state, len(text)), []).append((len(text), item))
+
+    def _move(self, state: int, word: int) -> int:
+        """The state that ``word`` leads to, or -1."""
+        if self.word[state] == word:
+            return self.target[state]
+        return self.more[state].get(word, -1) if state in self.more else -1
+
+    def _set_move(self, state: int, word: int, target: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.target[state] = word, target
+        else:
+            self.more.setdefault(state, {})[word] = target
 
-    def _state(self, length: int, link: int, moves: dict[int, int]) -> int:
+    def _state(self, length: int, link: int, word: int = -1, target: int = -1) -> int:
         self.length.append(length)
         self.link.append(link)
-        self.next.append(moves)
-        return len(self.next) - 1
+        self.word.append(word)
+        self.target.append(target)
+        return len(self.link) - 1
 
     def _split(self, state: int, via: int, word: int) -> int:
         """Give the shorter runs of ``state`` that are reached from ``via`` a state of their own."""
-        copy = self._state(self.length[via] + 1, self.link[state], dict(self.next[state]))
+        copy = self._state(self.length[via] + 1, self.link[state], self.word[state], self.target[state])
+        if state in self.more:
+            self.more[copy] = dict(self.more[state])
         self.link[state] = copy
-        while via >= 0 and self.next[via].get(word) == state:
-            self.next[via][word] = copy
+        while via >= 0 and self._move(via, word) == state:
+            self._set_move(via, word, copy)
             via = self.link[via]
         return copy
 
     def _extend(self, last: int, word: int) -> int:
-        known = self.next[last].get(word)
-        if known is not None:
+        known = self._move(last, word)
+        if known >= 0:
             return known if self.length[known] == self.length[last] + 1 else self._split(known, last, word)
-        new = self._state(self.length[last] + 1, 0, {})
-        while last >= 0 and word not in self.next[last]:
-            self.next[last][word] = new
+        new = self._state(self.length[last] + 1, 0)
+        while last >= 0 and (known := self._move(last, word)) < 0:
+            self._set_move(last, word, new)
             last = self.link[last]
         if last >= 0:
-            known = self.next[last][word]
             self.link[new] = known if self.length[known] == self.length[last] + 1 else self._split(known, last, word)
         return new
 
@@ -90,15 +119,15 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
-    def _stream(self, words: list[int]) -> Iterator[tuple[int, int, int]]:
+    def _stream(self, words: Iterable[int]) -> Iterator[tuple[int, int, int]]:
         """(position, state, longest matching length) after each word."""
         state = matched = 0
         for at, word in enumerate(words):
-            while state and word not in self.next[state]:
+            while (found := self._move(state, word)) < 0 and state:
                 state = self.link[state]
                 matched = self.length[state]
-            if word in self.next[state]:
-                state, matched = self.next[state][word], matched + 1
+            if found >= 0:
+                state, matched = found, matched + 1
             yield at, state, matched
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
@@ -111,15 +140,17 @@ class ItemAutomaton:
             for at, state, matched in self._stream(ids[first : ends[run + 1]].tolist()):
                 if matched >= self.window:
                     spans.append((first + at + 1 - matched, first + at + 1))
-                    items |= self.owners[self._cut(state, self.window)]
+                    whole = self._cut(state, self.window)
+                    items.add(self.owner[whole])
+                    items.update(self.sharers.get(whole, ()))
                 if self.short:
                     while state > 0:
-                        for length, name in self.short.get(state, ()):
+                        for length, item in self.short.get(state, ()):
                             if length <= matched:
                                 spans.append((first + at + 1 - length, first + at + 1))
-                                items.update([name] if name is not None else [])
+                                items.add(item)
                         state = self.link[state]
-        return spans, items
+        return spans, {self.names[item] for item in items} - {None}
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -142,15 +173,16 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, column:
     """
     weighed = items.select(F.col("item_id").cast("string").alias("item_id"), F.encode("text", "UTF-8").alias("bytes"))
     total = weighed.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    blocks = max(1, -(-total // (4 * BLOCK_WORDS)))
+    blocks = max(1, -(-total // BLOCK_BYTES))
     at = docs.columns.index("text")
     found = docs.withColumn(column, F.lit(None).cast(FOUND))
     for block in range(blocks):
         own = weighed.where(F.pmod(F.xxhash64("item_id", "bytes"), F.lit(blocks)) == block).collect()
-        pairs = [(r["item_id"], bytes(r["bytes"] or b"")) for r in own]
+        shared = docs.sparkSession.sparkContext.broadcast(
+            ItemAutomaton([(r["item_id"], bytes(r["bytes"] or b"")) for r in own], window))
 
-        def scanned(parts: Iterator[pa.RecordBatch], pairs: list = pairs) -> Iterator[pa.RecordBatch]:
-            automaton = ItemAutomaton(pairs, window)
+        def scanned(parts: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            automaton = shared.value
             for part in parts:
                 rows = []
                 for value, before in zip(utf8(part.column(at)), part.column(part.num_columns - 1).to_pylist()):

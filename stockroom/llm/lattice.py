@@ -24,8 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.stored import stored
 from ..sources.tables import read_table
-from .stored import stored
 from .texts import batches, fold, utf8
 
 FREQUENT = 1_000_000

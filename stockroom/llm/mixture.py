@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.stored import stored
 from ..sources.tables import read_table
-from .stored import stored
 from .texts import batches, mix
 
 #: Words of a block.  Short blocks keep small sources near their targets.

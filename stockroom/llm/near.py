@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.stored import stored
 from ..sources.tables import read_table
 from .components import components
-from .stored import stored
 from .texts import batches, mix, plain_words, shingles, utf8
 
 WORDS = 5

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .stored import stored
+from ..sources.stored import stored
 
 #: Turns of a conversation, and ids of conversations, that are gathered at a time.
 BLOCK = 1024

@@ -30,11 +30,12 @@ LEVEL = 3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries of bad and good text, and the weights of (1, size difference, log ratio)."""
+    """Dictionaries of bad and good text, the weights of (1, size difference, log ratio), and the score of empty texts."""
 
     bad: bytes
     good: bytes
     weights: tuple[float, float, float] = (0.0, 1.0, 0.0)
+    empty: float = 0.5
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
@@ -54,15 +55,15 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 class _Sizes:
-    """Compressed sizes of whole texts under both dictionaries, as model inputs."""
+    """Compressed sizes of whole texts under both dictionaries, as model inputs.  An empty text has none."""
 
     def __init__(self, model: QualityModel):
         self.bad, self.good = _compressor(model.bad), _compressor(model.good)
-        self.weights = np.array(model.weights)
+        self.weights, self.empty = np.array(model.weights), model.empty
 
     def inputs(self, text: bytes) -> tuple[float, float, float]:
         if not text:
-            return 1.0, 0.0, 0.0
+            return 1.0, np.nan, np.nan
         bad = good = 0
         for i in range(0, len(text), PIECE):
             piece = text[i : i + PIECE]
@@ -72,7 +73,7 @@ class _Sizes:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         x = np.array([self.inputs(t) for t in texts]).reshape(-1, 3)
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
+        return np.where(np.isnan(x[:, 1]), self.empty, 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30))))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
@@ -96,20 +97,20 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, dictionary_
     At most ``sample_rows`` labelled documents of each class are used, chosen by the hash
     of their id, and at most four pieces of 1 KB of each enter a dictionary.  Half of
     them train the dictionaries, the other half the weights, which count each class by
-    its share among all labels.  Without labels of both classes every text scores the
-    share of good labels, or 0.5 without any.
+    its share among all labels.  Empty texts score the share of good ones among them, the
+    share among all labels counting as one more.  Without labels of both classes every text
+    scores the share of good labels, or 0.5 without any.
     """
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label in (0, 1)")
     totals = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     if len(totals) < 2:
         share = 0.5 if not totals else 0.999 if 1 in totals else 0.001
-        return QualityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0))
+        return QualityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0), share)
     spread = F.xxhash64("doc_id")
     sample = marked.where("label = 0").orderBy(spread, "doc_id").limit(sample_rows).unionAll(
         marked.where("label = 1").orderBy(spread, "doc_id").limit(sample_rows))
-    chosen = docs.select("doc_id", F.encode("text", "UTF-8").alias("bytes")).join(F.broadcast(sample), "doc_id").where(
-        "octet_length(bytes) > 0")
-    pieces = chosen.where(spread % 2 == 0).select("label", F.expr(
+    chosen = docs.select("doc_id", F.encode("text", "UTF-8").alias("bytes")).join(F.broadcast(sample), "doc_id")
+    pieces = chosen.where(spread % 2 == 0).where("octet_length(bytes) > 0").select("label", F.expr(
         "transform(sequence(0L, octet_length(bytes) - 1L, greatest(1024L, octet_length(bytes) div 4L + 1L)),"
         " i -> substring(bytes, cast(i + 1 as int), 1024))").alias("pieces")).collect()
     samples = [[bytes(p) for r in pieces if r["label"] == q for p in r["pieces"]] for q in (0, 1)]
@@ -118,18 +119,20 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, dictionary_
     def measured(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = _Sizes(model)
         for part in parts:
-            x = np.array([sizes.inputs(t) for t in part.column("bytes").to_pylist()]).reshape(-1, 3)
+            x = np.array([sizes.inputs(t) for t in utf8(part.column("bytes"))]).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
                 [part.column("label"), pa.array(x[:, 1]), pa.array(x[:, 2])], ["label", "difference", "ratio"])
 
     rows = np.array(chosen.where(spread % 2 != 0).select("bytes", "label").mapInArrow(
         measured, "label int, difference double, ratio double").collect(), dtype=float).reshape(-1, 3)
-    good = rows[:, 0]
-    if len(set(good)) < 2:
-        return QualityModel(model.bad, model.good, (0.0, 100.0, 0.0))
-    weight = np.where(good == 1, totals[1] / good.sum(), totals[0] / (1 - good).sum())
-    x = np.column_stack([np.ones(len(rows)), rows[:, 1:]])
-    return QualityModel(model.bad, model.good, tuple(_logistic(x, good, weight / weight.mean()).tolist()))
+    good, filled = rows[:, 0], ~np.isnan(rows[:, 1])
+    share = totals[1] / (totals[0] + totals[1])
+    weight = len(rows) * np.where(good == 1, share / max(good.sum(), 1), (1 - share) / max((1 - good).sum(), 1))
+    empty = float((share + (weight * good)[~filled].sum()) / (1 + weight[~filled].sum()))
+    if len(set(good[filled])) < 2:
+        return QualityModel(model.bad, model.good, (0.0, 100.0, 0.0), empty)
+    x = np.column_stack([np.ones(len(rows)), rows[:, 1:]])[filled]
+    return QualityModel(model.bad, model.good, tuple(_logistic(x, good[filled], weight[filled]).tolist()), empty)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

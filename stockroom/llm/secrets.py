@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.stored import stored
 from ..sources.tables import read_table
-from .stored import stored
 
 #: Characters within which parts of a credential belong together.
 REACH = 300

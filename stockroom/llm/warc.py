@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_folder
+from ..sources.stored import stored
 from ..sources.tables import read_table
-from .stored import stored
 from .texts import batches
 
 SEGMENT_BYTES = 1 << 20
