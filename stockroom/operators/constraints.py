@@ -21,6 +21,15 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
 
 
+def repeated_in_large(df: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """:func:`duplicate_keys` of a large table whose last key column hardly repeats, spread over ``tasks`` tasks.
+
+    Rows that lack that column may be many.  They are counted where they are.
+    """
+    known = F.col(keys[-1]).isNotNull()
+    return duplicate_keys(df.where(known).select(*keys).repartition(tasks, keys[-1]), keys).unionByName(duplicate_keys(df.where(~known), keys))
+
+
 def repeated_new_keys(history: DataFrame, new: DataFrame, key: str = "rowKey") -> DataFrame:
     """Keys of ``new``, some rows of ``history``, that more than one row of ``history`` holds.
 

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import batch_first_day, business_number, utf16_length
-from ..operators.constraints import duplicate_keys
+from ..operators.constraints import repeated_in_large
 from ..operators.keys import assign_surrogate_keys, max_id
 from ..operators.lookup import orphan_facts as anti_join_orphans
 from ..operators.lookup import resolve_inventory, resolve_sales
 from ..operators.quality import (any_broken, inventory_rules, product_gate, product_rules, repair_amounts,
                                  repair_text, sales_gate, sales_rules, store_gate, store_rules, violations)
 from ..operators.lookup import lookup_surrogate_key
+from ..operators.spread import tasks_for
 from ..operators.staging import distinct_staged
 from ..schemas import REF_TABLE, REQUIRED, UNIQUE, WIDTHS
 
@@ -199,8 +200,9 @@ def check_published_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every broken unique key and NOT NULL column of the published tables."""
     parts: list[DataFrame] = []
     for table, df in tables.items():
+        tasks = tasks_for(df)
         for column in UNIQUE.get(table, ()):
-            parts.append(duplicate_keys(df, [column]).select(
+            parts.append(repeated_in_large(df, [column], tasks).select(
                 F.lit(table).alias("table"), F.lit(column).alias("column"), F.lit("duplicate").alias("rule"),
                 F.col(column).cast("string").alias("value"), F.col("n_rows")))
         required = [c for c in REQUIRED.get(table, ()) if c in df.columns]

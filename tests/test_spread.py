@@ -45,3 +45,7 @@ def test_baskets(spark, folder, one_row_a_task):
     baskets = jobs.basket_totals(spark, folder)
     assert tasks(baskets, "receipt") == {LINES}
     assert {tuple(r) for r in baskets.collect()} == {(f"r{i}", D("6.00"), 3, 1) for i in range(LINES)}
+
+
+def test_published_keys(spark, folder, one_row_a_task):
+    assert LINES in tasks(jobs.check_published_constraints(spark, folder), "rowKey")
