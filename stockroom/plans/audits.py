@@ -223,7 +223,10 @@ def validate_staged_batches(staging: dict[str, DataFrame]) -> DataFrame:
     """Landed staging rows that break the staging schema: 'too long', 'duplicate key',
     'repeated row' or 'missing value', one row per (table, id, column, rule)."""
     parts: list[DataFrame] = []
-    for table, df in staging.items():
+    for table, landed in staging.items():
+        # Copies share their id, so one partitioning serves all that looks for them.
+        tasks = tasks_for(landed)
+        df = landed.repartition(tasks, "id")
         staged = distinct_staged(df)
         widths = WIDTHS[table]
         too_long = F.filter(F.array(*[F.when(utf16_length(c) > w, F.lit(c)) for c, w in widths.items()]),
@@ -232,10 +235,9 @@ def validate_staged_batches(staging: dict[str, DataFrame]) -> DataFrame:
                      .withColumn("rule", F.lit("too long")).withColumn("table", F.lit(table)))
         missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in ("id", "rowBatchId", "rowCreated")]),
                            lambda x: x.isNotNull())
-        parts.append(df.select("id", "rowBatchId", F.explode(missing).alias("column")).distinct()
+        parts.append(landed.select("id", "rowBatchId", F.explode(missing).alias("column")).distinct()
                      .withColumn("rule", F.lit("missing value")).withColumn("table", F.lit(table)))
-        shared = (staged.groupBy("rowBatchId", "rowKey").agg(F.count(F.lit(1)).alias("_ids"))
-                  .where(F.col("_ids") > 1))
+        shared = repeated_in_large(staged, ["rowBatchId", "rowKey"], tasks)
         parts.append(staged.join(shared, staged["rowBatchId"].eqNullSafe(shared["rowBatchId"])
                                  & staged["rowKey"].eqNullSafe(shared["rowKey"]), "left_semi")
                      .select("id", "rowBatchId", F.lit("rowKey").alias("column"))

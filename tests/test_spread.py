@@ -14,6 +14,9 @@ import pytest
 
 from stockroom import jobs
 from stockroom.operators import spread
+from stockroom.plans import audits
+from stockroom.schemas import STAGING_TABLES
+from stockroom.sources.tables import TableFolder
 
 from .golden import LANDED, write_folder
 
@@ -49,3 +52,8 @@ def test_baskets(spark, folder, one_row_a_task):
 
 def test_published_keys(spark, folder, one_row_a_task):
     assert LINES in tasks(jobs.check_published_constraints(spark, folder), "rowKey")
+
+
+def test_staged_copies(spark, folder, one_row_a_task):
+    t = TableFolder(spark, folder)
+    assert LINES in tasks(audits.validate_staged_batches({name: t[name] for name in STAGING_TABLES}), "id")
