@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.spread import tasks_for
 from ..sources.warehouse import Warehouse
 
 SUMMARY_KEY = ("idStore", "idProduct", "idCalender")
@@ -30,8 +31,11 @@ def refresh_summary(wh: Warehouse, batches: Sequence[int] | None = None) -> None
 
 
 def sales_summary(wh: Warehouse) -> DataFrame:
-    """Units, lines and last load batch per store, product and day."""
-    return wh.table("sales_summary").groupBy(*SUMMARY_KEY).agg(
+    """Units, lines and last load batch per store, product and day.
+
+    Few sums have a like in another batch, so they are not merged before they are moved."""
+    sums = wh.table("sales_summary")
+    return sums.repartition(tasks_for(sums), *SUMMARY_KEY).groupBy(*SUMMARY_KEY).agg(
         F.sum("total_units").alias("total_units"), F.sum("n_lines").alias("n_lines"), F.max("last_batch").alias("last_batch"))
 
 

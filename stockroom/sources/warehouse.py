@@ -9,6 +9,9 @@ How a table is laid out decides what a load has to touch:
   partitioned by the batch that loaded them (0 for rows from before the warehouse);
 * the error log is partitioned by the batch that its entries are about.
 
+Rows are brought together by partition before they are written, and a partition that is too
+large for one task is written by several.
+
 Tables start as those of a given folder, read in place.  The first change to a table copies
 it into the warehouse.  Spark shows a write to readers only once all of its tasks are done.
 One writer per table is assumed.  The database lives in the session's catalog: with a
@@ -107,7 +110,7 @@ class Warehouse:
         if name in BUCKETED:
             rows = rows.repartition(buckets, "rowKey")
         elif part:
-            rows = rows.repartition(part)
+            rows = rows.hint("rebalance", part)
         writer = rows.write.format("parquet")
         if part:
             writer = writer.partitionBy(part)
@@ -121,9 +124,11 @@ class Warehouse:
             if name not in TABLES:
                 return self._create(name, rows, part)
             self.own(name)
-        part = "rowKey" if name in BUCKETED else part or PARTITIONED_BY.get(name)
-        if part:
-            rows = rows.repartition(part)
+        part = part or PARTITIONED_BY.get(name)
+        if name in BUCKETED:
+            rows = rows.repartition("rowKey")
+        elif part:
+            rows = rows.hint("rebalance", part)
         target = self.spark.table(f"{self.database}.{name}")
         rows.select(*[F.col(f.name).cast(f.dataType) for f in target.schema]).write.insertInto(
             f"{self.database}.{name}", overwrite=overwrite)

@@ -11,10 +11,11 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom import jobs
 from stockroom.operators import spread
-from stockroom.plans import audits
+from stockroom.plans import audits, summaries
 from stockroom.schemas import STAGING_TABLES
 from stockroom.sources.tables import TableFolder
 
@@ -57,3 +58,27 @@ def test_published_keys(spark, folder, one_row_a_task):
 def test_staged_copies(spark, folder, one_row_a_task):
     t = TableFolder(spark, folder)
     assert LINES in tasks(audits.validate_staged_batches({name: t[name] for name in STAGING_TABLES}), "id")
+
+
+def test_summary(spark, folder, scratch, one_row_a_task):
+    wh = jobs.open_warehouse(spark, folder, f"{scratch}/wh")
+    wh.append("sales_summary", spark.range(LINES).select(
+        F.lit(0).alias("loadBatchId"), F.col("id").alias("idStore"), F.col("id").alias("idProduct"), F.lit(20230131).alias("idCalender"),
+        F.lit(3).alias("total_units"), F.lit(1).alias("n_lines"), F.lit(0).alias("last_batch")))
+    found = summaries.sales_summary(wh)
+    assert found.rdd.getNumPartitions() == LINES and found.count() == LINES
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, folder, scratch):
+    wh, size = jobs.open_warehouse(spark, folder, f"{scratch}/wh"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(0, 80_000, numPartitions=8).select(F.lit(1).alias("part"), F.xxhash64("id").alias("value"))
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        wh.append("values", rows, part="part")
+        new = len(wh.table("values").inputFiles())
+        wh.append("values", rows, part="part")
+    finally:
+        spark.conf.set(size, before)
+    assert new > 1 and len(wh.table("values").inputFiles()) > new + 1
+    assert wh.table("values").count() == 160_000
