@@ -135,9 +135,7 @@ def publish(wh: Warehouse, batches: Sequence[int], tables: Sequence[str] = STAGI
         wh.own(table)
     rows = {t: batches_in_order(staged if staged is not None else publishable(wh, t), batches) for t in tables}
     to_publish = (lambda r: r) if keyless else (lambda r: r.where(F.col("rowKey").isNotNull()))
-    problems = [to_publish(r).groupBy("_at", "rowKey").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
-        "_at", F.concat(F.lit(f"{t} holds rowKey "), F.coalesce("rowKey", F.lit("NULL")), F.lit(" on "), "_n", F.lit(" rows")).alias("problem"))
-        for t, r in rows.items()]
+    problems = [_repeated_keys(t, to_publish(rows[t])) for t in tables if t in DIMENSIONS]
 
     # Dimensions: the last row of each key, and ids for new keys.  Keys brought by a batch of
     # this run, in this run or in one that was stopped, are there from that batch on.
@@ -160,6 +158,7 @@ def publish(wh: Warehouse, batches: Sequence[int], tables: Sequence[str] = STAGI
     resolved, new_facts = {}, {}
     for staging in (t for t in tables if t in FACTS):
         lines = resolved[staging] = resolved_lines(wh, staging, rows[staging], keys["store_dim"], keys["product_dim"]).persist()
+        problems.append(_repeated_keys(staging, to_publish(lines)))
         unclear = [c for c in lines.columns if c.endswith("_problem")]
         problems.append(lines.select("_at", F.coalesce(*unclear).alias("problem")).where(F.col("problem").isNotNull()))
         history, candidates = wh.stored(FACTS[staging]), to_publish(lines).where(insertable(staging, flags))
@@ -197,6 +196,11 @@ def publish(wh: Warehouse, batches: Sequence[int], tables: Sequence[str] = STAGI
     return PublishResult(wh.stored(FACTS[last]).where(F.col("loadBatchId").isin(batches) & (F.col("id") > facts[last][1])).drop("loadBatchId"), logged)
 
 
+def _repeated_keys(staging: str, rows: DataFrame) -> DataFrame:
+    return rows.groupBy("_at", "rowKey").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
+        "_at", F.concat(F.lit(f"{staging} holds rowKey "), F.coalesce("rowKey", F.lit("NULL")), F.lit(" on "), "_n", F.lit(" rows")).alias("problem"))
+
+
 def _missing_keys(held: DataFrame, source: DataFrame) -> DataFrame:
     owner = F.coalesce(F.concat(F.lit(" by batch "), F.col("owner").cast("string")), F.lit(""))
     return second_missing_keys(held, source).select("_at", F.concat(F.lit("a NULL rowKey is already published"), owner).alias("problem"))

@@ -117,7 +117,7 @@ class Warehouse:
         if name in BUCKETED:
             writer = writer.bucketBy(buckets, "rowKey")
         writer.saveAsTable(f"{self.database}.{name}")
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        self._written(name)
 
     def _insert(self, name: str, rows: DataFrame, part: str | None, overwrite: bool = False) -> None:
         if not self.has(name):
@@ -132,8 +132,14 @@ class Warehouse:
         target = self.spark.table(f"{self.database}.{name}")
         rows.select(*[F.col(f.name).cast(f.dataType) for f in target.schema]).write.insertInto(
             f"{self.database}.{name}", overwrite=overwrite)
+        self._written(name)
+
+    def _written(self, name: str) -> None:
+        """Let readers see what was written.  Spark takes a table of unknown size for a huge one
+        and would move all lines to join them with it, so its files are measured."""
         # Streams write through a session of their own.
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        self.spark.sql(f"ANALYZE TABLE {self.database}.{name} COMPUTE STATISTICS NOSCAN")
 
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> None:
         """Add ``rows`` to a table.  One that is new takes their columns and is partitioned by ``part``."""

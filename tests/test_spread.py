@@ -82,3 +82,12 @@ def test_a_large_partition_is_written_by_several_tasks(spark, folder, scratch):
         spark.conf.set(size, before)
     assert new > 1 and len(wh.table("values").inputFiles()) > new + 1
     assert wh.table("values").count() == 160_000
+
+
+def test_small_tables_are_joined_without_moving_the_facts(spark, folder, scratch):
+    wh = jobs.open_warehouse(spark, folder, f"{scratch}/wh")
+    for name in ("product_dim", "store_dim", "sales_fact"):
+        wh.own(name)
+    found = jobs.sales_by_business_keys(wh)
+    assert tasks(found, "idProduct") == tasks(found, "idStore") == set()
+    assert found.where("product_rowKey = '2' AND store_rowKey = '1'").count() == LINES
