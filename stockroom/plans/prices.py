@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.constraints import ConstraintViolation
+from ..operators.spread import tasks_for
 from ..operators.staging import conflicting_keys, distinct_staged
 from ..schemas import TOTAL_MONEY
 from .audits import merged_product_rows
@@ -45,21 +46,30 @@ def turnover_at_sale_prices(sales: DataFrame, opening_id: int, history: DataFram
 
     Lines with an id up to ``opening_id`` were there before the history begins and have each
     product's first price.  A product without a key has no history and keeps its price.
+
+    Units are added up per store, product, month and batch before they meet prices, so that a
+    product on many lines brings few rows, and in tasks whose size does not grow with the sales.
     """
     last = Window.partitionBy("rowKey").orderBy("version").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    prices = history.select(F.col("rowKey").alias("_key"), "version", F.col("price").alias("_then"), "from_batch", "to_batch",
-                            F.last("price").over(last).alias("_now"))
-    opening = F.col("id") <= opening_id
-    loaded = (F.col("from_batch") <= F.col("rowBatchId")) & (F.col("to_batch").isNull() | (F.col("rowBatchId") < F.col("to_batch")))
-    lines = sales.select("id", "idStore", "idProduct", "idCalender", "unitsSold", "rowBatchId").join(
-        F.broadcast(calendar.where(F.col("date").isNotNull()).select("datekey", F.year("date").alias("year"), F.month("date").alias("monthNo"))),
-        F.col("idCalender") == F.col("datekey")).join(
-        stores.select(F.col("id").alias("_store"), F.col("rowKey").alias("store_rowKey")), F.col("idStore") == F.col("_store")).join(
-        products.select(F.col("id").alias("_product"), F.col("rowKey").alias("product_rowKey"), "price"), F.col("idProduct") == F.col("_product")).join(
-        prices, (F.col("product_rowKey") == F.col("_key")) & F.when(opening, F.col("version") == 1).otherwise(loaded), "left")
-    turnover = lambda price: F.sum(F.col("unitsSold") * F.coalesce(price, "price")).cast(TOTAL_MONEY)
-    return lines.groupBy("store_rowKey", "year", "monthNo").agg(
-        turnover("_then").alias("turnover"), turnover("_now").alias("restated_turnover"))
+    versions = history.withColumn("_now", F.last("price").over(last)).groupBy("rowKey").agg(
+        F.collect_list(F.struct("version", F.col("price").alias("_then"), "_now", "from_batch", "to_batch")).alias("_versions"))
+    priced = products.select(F.col("id").alias("idProduct"), "rowKey", "price").join(versions, "rowKey", "left").drop("rowKey")
+    months = F.broadcast(calendar.where(F.col("date").isNotNull()).select(
+        F.col("datekey").alias("idCalender"), F.year("date").alias("year"), F.month("date").alias("monthNo")))
+    opening = F.coalesce(F.col("id") <= opening_id, F.lit(False))
+    tasks, group = tasks_for(sales), ["idStore", "idProduct", "year", "monthNo"]
+    units = sales.join(months, "idCalender").select(
+        *group, "unitsSold", opening.alias("_opening"), F.when(~opening, F.col("rowBatchId")).alias("_batch")).repartition(
+        tasks, *group).groupBy(*group, "_opening", "_batch").agg(F.sum("unitsSold").alias("_units"))
+    in_force = lambda v: F.when(F.col("_opening"), v["version"] == 1).otherwise(
+        (v["from_batch"] <= F.col("_batch")) & (v["to_batch"].isNull() | (F.col("_batch") < v["to_batch"])))
+    valued = units.repartition(tasks, "idProduct").join(priced, "idProduct").select(
+        "idStore", "year", "monthNo", "_units", "price", F.explode_outer(F.filter("_versions", in_force)).alias("_held"))
+    total = lambda amount: F.sum(amount).cast(TOTAL_MONEY)
+    by_store = valued.groupBy("idStore", "year", "monthNo").agg(
+        *[total(F.col("_units") * F.coalesce(f"_held.{price}", "price")).alias(price) for price in ("_then", "_now")])
+    return by_store.join(stores.select(F.col("id").alias("idStore"), F.col("rowKey").alias("store_rowKey")), "idStore").groupBy(
+        "store_rowKey", "year", "monthNo").agg(total("_then").alias("turnover"), total("_now").alias("restated_turnover"))
 
 
 def like_for_like_turnover(sales: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from stockroom import jobs
 from stockroom.operators import spread
-from stockroom.plans import audits, summaries
-from stockroom.schemas import STAGING_TABLES
+from stockroom.plans import audits, prices, summaries
+from stockroom.schemas import STAGING_TABLES, TABLES
 from stockroom.sources.tables import TableFolder
 
 from .golden import LANDED, write_folder
@@ -60,6 +60,14 @@ def test_staged_copies(spark, folder, one_row_a_task):
     assert LINES in tasks(audits.validate_staged_batches({name: t[name] for name in STAGING_TABLES}), "id")
 
 
+def test_units_are_added_up_before_they_meet_prices(spark, folder, one_row_a_task):
+    t = TableFolder(spark, folder)
+    found = prices.turnover_at_sale_prices(t["sales_fact"], LINES, prices.price_history(t["product_stg"].limit(0), t["product_dim"]),
+                                           t["store_dim"], t["product_dim"], t["calendar_days"])
+    assert LINES in tasks(found, "idProduct")
+    assert [tuple(r) for r in found.collect()] == [("1", 2023, 1, D("240.00"), D("240.00"))]
+
+
 def test_summary(spark, folder, scratch, one_row_a_task):
     wh = jobs.open_warehouse(spark, folder, f"{scratch}/wh")
     wh.append("sales_summary", spark.range(LINES).select(
