@@ -57,13 +57,16 @@ def sales_errors(sales_stg: DataFrame, stores: DataFrame, products: DataFrame, c
 def review_errors(log: DataFrame, sales_stg: DataFrame, stores: DataFrame, products: DataFrame, calendar: DataFrame,
                   facts: DataFrame) -> DataFrame:
     """The logged errors in sales lines with their ``status``, 'open' where the staged line still breaks that rule and
-    else 'settled', and whether the line's key is ``in_fact``."""
+    else 'settled', and whether the line's key is ``in_fact``.
+
+    Most lines and facts have no logged error.  They are passed by in hash joins, which sort neither."""
     entry = ["refId", "refColumn", "error"]
-    still = sales_errors(sales_stg, stores, products, calendar).select(*entry, F.lit("open").alias("status"))
-    lines = distinct_staged(sales_stg.select(F.col("id").alias("refId"), "rowKey"))
-    logged = log.where(F.col("refTable") == REF_TABLE["sales_stg"]).select(*entry, "refRowBatchId").join(lines, "refId", "left")
-    keys = facts.select("rowKey").join(logged.select("rowKey"), "rowKey", "left_semi").distinct().withColumn("in_fact", F.lit(True))
-    return logged.join(still, entry, "left").join(keys, "rowKey", "left").select(
+    logged = log.where(F.col("refTable") == REF_TABLE["sales_stg"]).select(*entry, "refRowBatchId")
+    lines = distinct_staged(sales_stg.join(logged.select(F.col("refId").alias("id")).hint("shuffle_hash"), "id", "left_semi")).checkpoint()
+    still = sales_errors(lines, stores, products, calendar).select(*entry, F.lit("open").alias("status"))
+    keyed = logged.join(lines.select(F.col("id").alias("refId"), "rowKey").distinct(), "refId", "left")
+    keys = facts.select("rowKey").join(lines.select("rowKey").hint("shuffle_hash"), "rowKey", "left_semi").distinct().withColumn("in_fact", F.lit(True))
+    return keyed.join(still, entry, "left").join(keys, "rowKey", "left").select(
         "refColumn", "refId", "refRowBatchId", "error", F.coalesce("status", F.lit("settled")).alias("status"),
         F.coalesce("in_fact", F.lit(False)).alias("in_fact"))
 

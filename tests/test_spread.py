@@ -68,6 +68,14 @@ def test_units_are_added_up_before_they_meet_prices(spark, folder, one_row_a_tas
     assert [tuple(r) for r in found.collect()] == [("1", 2023, 1, D("240.00"), D("240.00"))]
 
 
+def test_only_lines_with_logged_errors_are_judged_again(spark, folder):
+    t = TableFolder(spark, folder)
+    log = spark.createDataFrame([(1, "factSales_stg", "idProduct", 3, 1, "Invalid data: idProduct does not exist in dimProduct")], TABLES["errors"])
+    found = audits.review_errors(log, *(t[name] for name in ("sales_stg", "store_dim", "product_dim", "calendar_days", "sales_fact")))
+    assert not [f for f in found.inputFiles() if "sales_stg" in f]
+    assert [(r.refId, r.status, r.in_fact) for r in found.collect()] == [(3, "settled", False)]
+
+
 def test_summary(spark, folder, scratch, one_row_a_task):
     wh = jobs.open_warehouse(spark, folder, f"{scratch}/wh")
     wh.append("sales_summary", spark.range(LINES).select(
